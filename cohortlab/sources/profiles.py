@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 PROFILE_COLUMNS = ["sample_id", "platform", "loaded_at", "values", "n_missing"]
 
 
+def micros_since_epoch(c: str):
+    """Microseconds since 1970-01-01 for a timestamp with or without time zone, as bigint."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', CAST({c} AS TIMESTAMP_NTZ))")
+
+
 def current_profiles(expression_profiles: DataFrame) -> DataFrame:
     """One row per sample: the latest load, with the count of missing elements.
 
@@ -20,7 +25,7 @@ def current_profiles(expression_profiles: DataFrame) -> DataFrame:
     partitioned aggregate on sample_id with a partial step before the shuffle.
     """
     order = F.struct(
-        (-F.unix_micros("loaded_at")).alias("k"),
+        (-micros_since_epoch("loaded_at")).alias("k"),
         F.col("values").alias("values"),
         F.col("platform").alias("platform"),
         F.col("loaded_at").alias("loaded_at"),
