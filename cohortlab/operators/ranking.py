@@ -41,3 +41,40 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "
     w = Window.partitionBy(*by).orderBy(*order)
     fn = F.dense_rank() if dense else F.row_number()
     return df.withColumn(name, fn.over(w).cast("int"))
+
+
+def running_within(df: DataFrame, by: list[str], order: list[Column], sums: dict[str, str] | None = None,
+                   index: str | None = "idx", num_partitions: int | None = None) -> DataFrame:
+    """Per-group running totals (and a 1-based position) in `order`, safe for huge groups.
+
+    Rows are range-partitioned on (by, order), so a group holding most of the
+    rows is spread over many tasks. Each task computes its local running totals;
+    the totals of the earlier range partitions of the same group (a table with one
+    row per group and partition) are added as offsets. `sums` maps an output
+    column to the column being summed; the running sum includes the current row.
+    """
+    spark = df.sparkSession
+    sums = sums or {}
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by]
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id()))
+    part_aggs = [F.count("*").alias("_n")] + [F.sum(src).alias(f"_t_{out}") for out, src in sums.items()]
+    totals = ranged.groupBy(*by, "_pid").agg(*part_aggs)
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_pid",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_n"),
+                            *[F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_o_{out}")
+                              for out in sums])
+    local = Window.partitionBy(*by, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged
+    if index:
+        out = out.withColumn("_l_n", F.row_number().over(Window.partitionBy(*by, "_pid").orderBy(*order)))
+    for name, src in sums.items():
+        out = out.withColumn(f"_l_{name}", F.sum(src).over(local))
+    out = out.join(offsets, by + ["_pid"], "inner")
+    if index:
+        out = out.withColumn(index, (F.col("_o_n") + F.col("_l_n")).cast("long"))
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_o_{name}") + F.col(f"_l_{name}"))
+    drop = ["_pid", "_o_n", "_l_n"] + [f"_o_{n}" for n in sums] + [f"_l_{n}" for n in sums]
+    return out.drop(*[c for c in drop if c in out.columns])

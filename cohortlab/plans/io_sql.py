@@ -84,3 +84,16 @@ hop AS (SELECT src AS a, dst AS b FROM graph_edges WHERE rel_type = 'PARTICIPATE
 SELECT s.node_key, n.node_key AS neighbor_key, n.identifier, n.name
 FROM seeds s JOIN hop ON hop.a = s.node_key JOIN graph_nodes n ON n.node_key = hop.b
 """
+
+INGEST_MUTATION_CALLS_SQL = r"""
+WITH known AS (SELECT DISTINCT sample_id FROM tumor_samples),
+calls AS (SELECT * FROM mutation_calls
+          WHERE sample_id IN (SELECT sample_id FROM known) AND gene_id IN (SELECT gene_id FROM genes)
+          QUALIFY ROW_NUMBER() OVER (PARTITION BY call_id ORDER BY received_at) = 1),
+sp AS (SELECT lower(regexp_replace(variant_class, '^\s+|\s+$', '', 'g')) AS k,
+              regexp_replace(variant_class, '^\s+|\s+$', '', 'g') AS spelling, COUNT(*) AS n FROM calls GROUP BY 1, 2),
+canon AS (SELECT k, spelling FROM sp QUALIFY ROW_NUMBER() OVER (PARTITION BY k ORDER BY n DESC, spelling) = 1)
+SELECT c.call_id, c.sample_id, c.gene_id, canon.spelling AS variant_class, c.protein_change, c.vaf, c.caller,
+       c.called_at, c.received_at
+FROM calls c JOIN canon ON canon.k = lower(regexp_replace(c.variant_class, '^\s+|\s+$', '', 'g'))
+"""

@@ -37,3 +37,22 @@ class Tables:
         if name in TABLES:
             return self.read(name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """A table as a file stream, whether it is stored as a folder of files or as one file.
+
+    The streaming file source watches folders; a table stored as a single file is
+    watched through its folder with a file-name filter.
+    """
+    import os
+
+    import pyarrow.fs as pafs
+
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    if fs.get_file_info(inner).type == pafs.FileType.Directory:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -13,6 +13,7 @@ CASES = [
     (J.export_result_tsv, Q.EXPORT_RESULT_TSV_SQL),
     (J.wide_matrix_roundtrip, Q.WIDE_MATRIX_ROUNDTRIP_SQL),
     (J.graph_neighbors, Q.GRAPH_NEIGHBORS_SQL),
+    (J.ingest_mutation_calls, Q.INGEST_MUTATION_CALLS_SQL),
 ]
 
 
@@ -41,3 +42,18 @@ def test_unknown_cohort_is_an_error(spark):
         select_covariates(cov, cohorts=["AX"])
     narrowed = select_covariates(cov, cohorts=["brx"])
     assert narrowed.count() == cov.where("acronym_BRX > 0").count()
+
+
+def test_call_stream_restart_adds_nothing_twice(spark, tmp_path):
+    from cohortlab.plans.context import Context
+    from cohortlab.streaming.calls import ingest_call_stream
+    folder = data_dir("odd")
+    ctx = Context(spark, folder)
+    out = str(tmp_path / "calls")
+    table, quarantine = ingest_call_stream(spark, folder, ctx.known, ctx.t.genes, out)
+    first = spark.read.parquet(table).count()
+    ingest_call_stream(spark, folder, ctx.known, ctx.t.genes, out)
+    assert spark.read.parquet(table).count() == first
+    assert spark.read.parquet(table).select("call_id").distinct().count() == first
+    reasons = {r["reason"] for r in spark.read.parquet(quarantine).select("reason").distinct().collect()}
+    assert reasons <= {"unknown_sample", "unknown_gene"} and reasons
