@@ -43,18 +43,35 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "
     return df.withColumn(name, fn.over(w).cast("int"))
 
 
+# Largest group that a plain window may sort inside one task.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
 def running_within(df: DataFrame, by: list[str], order: list[Column], sums: dict[str, str] | None = None,
-                   index: str | None = "idx", num_partitions: int | None = None) -> DataFrame:
+                   index: str | None = "idx", num_partitions: int | None = None,
+                   group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Per-group running totals (and a 1-based position) in `order`, safe for huge groups.
 
-    Rows are range-partitioned on (by, order), so a group holding most of the
-    rows is spread over many tasks. Each task computes its local running totals;
-    the totals of the earlier range partitions of the same group (a table with one
-    row per group and partition) are added as offsets. `sums` maps an output
-    column to the column being summed; the running sum includes the current row.
+    The size of the largest group is measured first. When every group holds at
+    most `group_limit` rows, a window partitioned by the groups does the work
+    (each task sorts bounded groups). Otherwise rows are range-partitioned on
+    (by, order), so a group holding most of the rows is spread over many tasks:
+    each task computes local running totals and the totals of the earlier range
+    partitions of the same group (one row per group and partition) are added as
+    offsets. `sums` maps an output column to the column being summed; the running
+    sum includes the current row.
     """
     spark = df.sparkSession
     sums = sums or {}
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= group_limit:
+        w = Window.partitionBy(*by).orderBy(*order)
+        out = df
+        if index:
+            out = out.withColumn(index, F.row_number().over(w).cast("long"))
+        for name, src in sums.items():
+            out = out.withColumn(name, F.sum(src).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        return out
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in by]
     ranged = cut_lineage(df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id()))
