@@ -14,3 +14,18 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_task_code_by_value() -> None:
+    """Send this package's functions to executors by value, so Python workers run
+    the Arrow-batch helpers without the package being installed on them."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_task_code_by_value()

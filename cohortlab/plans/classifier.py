@@ -27,10 +27,10 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import hash_order_key
 from cohortlab.operators import metrics as MT
-from cohortlab.operators.alignment import BURDEN, acronym_columns, align_inputs
+from cohortlab.operators.alignment import BURDEN, acronym_columns, align_inputs, unmatched_samples
 from cohortlab.operators.batch_logistic import ModelSpec, fit_many
 from cohortlab.operators.ranking import running_within
-from cohortlab.operators.requests import parse_requests
+from cohortlab.operators.requests import parse_requests, rejected_requests
 from cohortlab.operators.splits import ceil_share, largest_remainder
 from cohortlab.plans.context import Context
 from cohortlab.session import scratch_path
@@ -61,23 +61,29 @@ def request_members(ctx: Context, requests: DataFrame) -> DataFrame:
             .withColumn("status", F.coalesce("status", F.lit(0)).cast("int")))
 
 
-def split_requests(members: DataFrame) -> DataFrame:
-    """Adds partition and fold (-1 on test rows): per request a stratified 10% test split, then 3 folds."""
+def split_requests(members: DataFrame, extra_strata: tuple[str, ...] = ()) -> DataFrame:
+    """Adds partition and fold (-1 on test rows): per request a stratified 10% test split, then 3 folds.
+
+    Strata are the label plus `extra_strata` (for example the cohort); quotas follow
+    the largest remainder rule within each request.
+    """
     spark = members.sparkSession
+    keys = ["status", *extra_strata]
+    withkey = members.withColumn("_stratum", F.concat_ws("_", *[F.col(c).cast("string") for c in reversed(keys)]))
     counts = {}
-    for r in members.groupBy("request_id", "status").agg(F.count("*").alias("n")).collect():
-        counts.setdefault(r["request_id"], {})[r["status"]] = int(r["n"])
+    for r in withkey.groupBy("request_id", "_stratum").agg(F.count("*").alias("n")).collect():
+        counts.setdefault(r["request_id"], {})[r["_stratum"]] = int(r["n"])
     quota_rows = []
-    for req, by_status in counts.items():
-        q = largest_remainder({str(s): c for s, c in by_status.items()},
-                              ceil_share(sum(by_status.values()), TEST_SIZE))
-        quota_rows += [(req, int(s), int(v)) for s, v in q.items()]
-    quotas = spark.createDataFrame(quota_rows, "request_id bigint, status int, _q long")
-    ranked = running_within(members.withColumn("_h", hash_order_key("split", "split_seed", "sample_id")),
-                            ["request_id", "status"], [F.col("_h"), F.col("sample_id")], index="_pos")
-    split = (ranked.join(quotas, ["request_id", "status"], "left")
+    for req, by_stratum in counts.items():
+        q = largest_remainder(by_stratum, ceil_share(sum(by_stratum.values()), TEST_SIZE))
+        quota_rows += [(req, k, int(v)) for k, v in q.items()]
+    req_type = dict(members.dtypes)["request_id"]
+    quotas = spark.createDataFrame(quota_rows, f"request_id {req_type}, _stratum string, _q long")
+    ranked = running_within(withkey.withColumn("_h", hash_order_key("split", "split_seed", "sample_id")),
+                            ["request_id", "_stratum"], [F.col("_h"), F.col("sample_id")], index="_pos")
+    split = (ranked.join(quotas, ["request_id", "_stratum"], "left")
              .withColumn("partition", F.when(F.col("_pos") <= F.coalesce("_q", F.lit(0)), "test").otherwise("train"))
-             .drop("_h", "_pos", "_q"))
+             .drop("_h", "_pos", "_q", "_stratum"))
     train = split.where(F.col("partition") == "train")
     folded = running_within(train.withColumn("_h", hash_order_key("folds", "split_seed", "sample_id")),
                             ["request_id", "status"], [F.col("_h"), F.col("sample_id")], index="_pos")
@@ -194,10 +200,10 @@ def design_rows(members: DataFrame, profiles: DataFrame, covariates: DataFrame,
     return rows.where(F.col("request_id").cast("string").isin(list(bc.value.keys()))).mapInPandas(project, schema)
 
 
-def mutation_classifier(spark: SparkSession, data_dir: str, max_iter: int = 60) -> DataFrame:
-    ctx = Context(spark, data_dir)
-    parsed = parse_requests(ctx.t.classifier_requests, ctx.t.genes, ctx.cohorts)
-    valid = parsed.where("valid").select("request_id", "genes", "cohorts", "split_seed")
+def run_requests(ctx: Context, valid: DataFrame, feature_sets=FEATURE_SETS, alphas=ALPHAS,
+                 max_iter: int = 60, out_name: str = "classifier") -> DataFrame:
+    """Fit and evaluate every request of `valid` (request_id, genes, cohorts, split_seed)."""
+    spark = ctx.spark
     members = split_requests(request_members(ctx, valid)).persist()
 
     counts = {}
@@ -224,15 +230,28 @@ def mutation_classifier(spark: SparkSession, data_dir: str, max_iter: int = 60)
         masks = {"full": np.ones(k + c, bool),
                  "expressions": np.concatenate([np.ones(k, bool), np.zeros(c, bool)]),
                  "covariates": np.concatenate([np.zeros(k, bool), np.ones(c, bool)])}
-        for fs in FEATURE_SETS:
-            for ai, alpha in enumerate(ALPHAS):
+        for fs in feature_sets:
+            for ai, alpha in enumerate(alphas):
                 for holdout in [-1] + list(range(N_FOLDS)):
                     mid = len(specs)
                     specs.append(ModelSpec(mid, str(req), holdout, alpha, 0.0, masks[fs]))
                     meta[mid] = (req, fs, ai, holdout)
     fitted = fit_many(rows, specs, max_iter=max_iter)
-    out_dir = scratch_path(spark, "mutation_classifier")
-    return evaluate(spark, rows, specs, meta, fitted, counts, out_dir)
+    out_dir = scratch_path(spark, out_name)
+    result = evaluate(spark, rows, specs, meta, fitted, counts, out_dir, feature_sets)
+    members.unpersist()
+    return result
+
+
+def mutation_classifier(spark: SparkSession, data_dir: str, max_iter: int = 60) -> DataFrame:
+    ctx = Context(spark, data_dir)
+    parsed = parse_requests(ctx.t.classifier_requests, ctx.t.genes, ctx.cohorts)
+    out = scratch_path(spark, "request_checks")
+    rejected_requests(parsed).write.mode("error").parquet(out + "/rejected")
+    unmatched_samples(align_inputs(ctx.known, PR.current_profiles(ctx.t.expression_profiles),
+                                   ctx.t.sample_covariates)).write.mode("error").parquet(out + "/unmatched")
+    valid = parsed.where("valid").select("request_id", "genes", "cohorts", "split_seed")
+    return run_requests(ctx, valid, max_iter=max_iter, out_name="mutation_classifier")
 
 
 _DECISION_SCHEMA = T.StructType([T.StructField("model_id", T.IntegerType()), T.StructField("part", T.StringType()),
@@ -278,7 +297,8 @@ def decisions(rows: DataFrame, specs: list[ModelSpec], fitted: dict) -> DataFram
     return rows.mapInPandas(score, _DECISION_SCHEMA)
 
 
-def evaluate(spark: SparkSession, rows: DataFrame, specs, meta, fitted, counts, out_dir: str) -> DataFrame:
+def evaluate(spark: SparkSession, rows: DataFrame, specs, meta, fitted, counts, out_dir: str,
+             feature_sets=FEATURE_SETS) -> DataFrame:
     dec = decisions(rows, specs, fitted).persist()
     aucs = {(r["model_id"], r["part"]): (r["auroc"], r["n"]) for r in
             MT.auroc(dec, ["model_id", "part"], "decision_function", "status").collect()}
@@ -301,7 +321,7 @@ def evaluate(spark: SparkSession, rows: DataFrame, specs, meta, fitted, counts,
     out = []
     reqs = sorted({m[0] for m in meta.values()} | {k[0] for k in counts})
     for req in reqs:
-        for fs in FEATURE_SETS:
+        for fs in feature_sets:
             choice = best.get((req, fs))
             mid = refit.get((req, fs, choice[0])) if choice else None
             for part in ("train", "cv", "test"):
