@@ -309,3 +309,164 @@ def back_project(loadings: np.ndarray, component_weights: np.ndarray) -> np.ndar
     """Per-feature weight = loadings (d x k) times component weights (k), covariates left out."""
     return np.asarray(loadings) @ np.asarray(component_weights)
 
+
+
+# ---------------------------------------------------------------- forest, discriminant, store, document
+
+FOREST_GRID = [(20, 3), (20, 6), (50, 3), (50, 6)]
+
+
+def _forest_rows(ctx: Context):
+    from pyspark.ml.functions import array_to_vector
+    des = design(ctx, with_covariates=False)
+    folds = fold_frame(ctx).select("sample_id", "fold")
+    rows = (des.rows.join(folds, "sample_id", "left").withColumn("fold", F.coalesce("fold", F.lit(-1)))
+            .withColumn("features", array_to_vector("x")).withColumn("label", F.col("status").cast("double")))
+    return M.sized_for_fitting(rows).persist(), des
+
+
+def _fit_forest(df: DataFrame, trees: int, depth: int):
+    from pyspark.ml.classification import RandomForestClassifier
+    rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5,
+                                featureSubsetStrategy="sqrt", seed=0, labelCol="label", featuresCol="features")
+    return rf.fit(df)
+
+
+def _forest_search(ctx: Context):
+    from pyspark.ml.functions import vector_to_array
+    rows, des = _forest_rows(ctx)
+    train = rows.where(F.col("partition") == "train")
+    scored = []
+    for ci, (trees, depth) in enumerate(FOREST_GRID):
+        for f in range(N_FOLDS):
+            model = _fit_forest(train.where(F.col("fold") != f), trees, depth)
+            pred = model.transform(train.where(F.col("fold") == f))
+            scored.append(pred.select(F.lit(ci).alias("candidate_id"), F.lit(f).alias("fold"), "status",
+                                      vector_to_array("probability").getItem(1).alias("score")))
+    allscored = scored[0]
+    for s in scored[1:]:
+        allscored = allscored.unionByName(s)
+    aucs = MT.auroc(allscored, ["candidate_id", "fold"], "score", "status").collect()
+    means = {}
+    for r in aucs:
+        if r["auroc"] is not None:
+            a, n = means.get(r["candidate_id"], (0.0, 0))
+            means[r["candidate_id"]] = (a + r["auroc"] * r["n"], n + r["n"])
+    best = max(means, key=lambda c: (means[c][0] / means[c][1], -c)) if means else 0
+    model = _fit_forest(train, *FOREST_GRID[best])
+    return rows, des, aucs, best, model
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted forests (min leaf 5, sqrt features) tuned over trees and depth by fold AUROC."""
+    from pyspark.ml.functions import vector_to_array
+    rows, des, aucs, best, model = _forest_search(Context(spark, data_dir))
+    out = [(r["candidate_id"], FOREST_GRID[r["candidate_id"]][0], FOREST_GRID[r["candidate_id"]][1],
+            f"fold{r['fold']}", int(r["n"]), r["auroc"]) for r in aucs]
+    pred = model.transform(rows).select("partition", "status", vector_to_array("probability").getItem(1).alias("score"))
+    for r in MT.auroc(pred, ["partition"], "score", "status").collect():
+        out.append((best, FOREST_GRID[best][0], FOREST_GRID[best][1], r["partition"], int(r["n"]), r["auroc"]))
+    return spark.createDataFrame(out, "candidate_id int, trees int, max_depth int, evaluation string, n bigint, "
+                                      "auroc double")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named, ranked impurity importances of the tuned forest."""
+    ctx = Context(spark, data_dir)
+    _rows, des, _aucs, _best, model = _forest_search(ctx)
+    imp = model.featureImportances.toArray()
+    frame = spark.createDataFrame([(n, float(v)) for n, v in zip(des.names, imp)], "feature string, importance double")
+    genes = ctx.t.genes.select(F.col("gene_id").cast("string").alias("feature"), "symbol")
+    named = frame.join(F.broadcast(genes), "feature", "left")
+    return global_row_number(named, [F.desc("importance"), F.asc("feature")], "rank")
+
+
+def discriminant_projection(spark: SparkSession, data_dir: str, k: int = 300) -> DataFrame:
+    """Fisher discriminant axis after PCA (k clamped to the data's rank), fitted on training rows.
+
+    Class means and the within-class scatter come from one distributed pass of
+    per-class moments of the component scores; the axis is a small solve.
+    """
+    from cohortlab.plans.classifier import cohort_moments
+    from cohortlab.plans.feature_jobs import standardized_complete
+    ctx = Context(spark, data_dir)
+    data = standardized_complete(ctx).persist()
+    n = data.count()
+    width = len(data.first()["values"])
+    pca = D.exact_pca(data, "values", min(k, n - 1, width))
+    k_used = pca.components.shape[1]
+    scores = D.project(data, pca, k_used).join(split_frame(ctx), "sample_id")
+    train = scores.where(F.col("partition") == "train").select(F.col("status").cast("string").alias("cohort"),
+                                                               F.col("scores").alias("values"), "sample_id")
+    mom = cohort_moments(train)
+    if "0" not in mom or "1" not in mom:
+        return spark.createDataFrame([], "sample_id string, partition string, status int, projection double")
+    means, scatter = {}, np.zeros((k_used, k_used))
+    for c, (cnt, s, ss) in mom.items():
+        means[c] = s / cnt
+        scatter += ss - cnt * np.outer(means[c], means[c])
+    axis = np.linalg.solve(scatter + 1e-8 * np.trace(scatter) / k_used * np.eye(k_used), means["1"] - means["0"])
+    axis = axis / np.linalg.norm(axis)
+    proj = M.linear_decision(F.col("scores"), axis, 0.0)
+    return scores.select("sample_id", "partition", "status", proj.alias("projection"))
+
+
+def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fitted logistic model under a key as a Parquet table, reload it and score with both.
+
+    Output: model_key, sample_id, decision_function from the stored model and whether
+    the reloaded model gives the same value.
+    """
+    from cohortlab.session import scratch_path
+    ctx = Context(spark, data_dir)
+    model, des = fit_logistic_model(ctx)
+    key = "suppressors-logistic-0.1-0.15"
+    path = scratch_path(spark, "model_store")
+    (spark.createDataFrame([(key, float(model.intercept), [float(v) for v in model.coef], des.names)],
+                           "model_key string, intercept double, coef array<double>, names array<string>")
+     .write.mode("error").parquet(path))
+    stored = spark.read.parquet(path).where(F.col("model_key") == key).first()
+    reloaded = M.LinearModel(stored["intercept"], np.asarray(stored["coef"]))
+    return des.rows.select(F.lit(key).alias("model_key"), "sample_id",
+                           model.decision("x").alias("decision_function"),
+                           (F.abs(model.decision("x") - reloaded.decision("x")) <= F.lit(1e-12)).alias("reloaded_matches"))
+
+
+def result_document(spark: SparkSession, data_dir: str, inline_rows: int = 10_000) -> DataFrame:
+    """One nested JSON document per run: dimensions, grid search, model, observations and performance.
+
+    Observations are inlined only up to `inline_rows`; beyond that the document
+    carries the path of a Parquet table instead, so no run pushes an unbounded
+    list through one row.
+    """
+    from cohortlab.session import scratch_path
+    ctx = Context(spark, data_dir)
+    result, des = search(ctx)
+    scores = _score_rows(des.rows, result.model).persist()
+    dims = scores.agg(F.count("*").alias("n_samples"), F.sum("status").alias("n_positives"),
+                      F.sum(1 - F.col("status")).alias("n_negatives"),
+                      F.sum(F.col("test_set")).alias("n_test"), F.sum(1 - F.col("test_set")).alias("n_train")).first()
+    perf = {r["partition"]: r["auroc"] for r in MT.auroc(
+        scores.withColumn("partition", F.when(F.col("test_set") == 1, "test").otherwise("train")),
+        ["partition"], "decision_function", "status").collect()}
+    grid = [r.asDict() for r in result.fold_scores.orderBy("candidate_id", "fold").collect()]
+    n_obs = dims["n_samples"]
+    obs_path = None
+    observations = []
+    if n_obs <= inline_rows:
+        observations = [r.asDict() for r in scores.orderBy("sample_id").collect()]
+    else:
+        obs_path = scratch_path(spark, "observations")
+        scores.write.mode("error").parquet(obs_path)
+    import json
+    doc = {"dimensions": {"n_features": len(des.names), **{k: int(v or 0) for k, v in dims.asDict().items()},
+                          "prevalence": (dims["n_positives"] or 0) / n_obs if n_obs else None},
+           "grid_search": {"best": result.best, "folds": grid},
+           "model": {"parameters": result.model.params, "intercept": result.model.intercept,
+                     "coefficients": {"columns": ["feature", "weight"],
+                                      "data": [[n, float(w)] for n, w in zip(des.names, result.model.coef)]}},
+           "observations": {"columns": ["sample_id", "test_set", "status", "decision_function", "probability"],
+                            "data": [[o["sample_id"], o["test_set"], o["status"], o["decision_function"],
+                                      o["probability"]] for o in observations], "path": obs_path},
+           "performance": {"training": {"auroc": perf.get("train")}, "testing": {"auroc": perf.get("test")}}}
+    return spark.createDataFrame([("suppressors", json.dumps(doc, default=float))], "run_id string, document string")
