@@ -18,6 +18,10 @@ class); with it, 0.25 * lambda_max of the Jacobi-scaled weighted Gram times the
 Gram's diagonal majorizes each model's curvature, so steps are per coordinate
 and need no line search. It runs to a tolerance or an iteration budget; studies
 use it to rank samples, not for exact coefficients (single exact fits use MLlib).
+
+The same solver fits the squared hinge loss max(0, 1 - y z)^2 with y in {-1, 1}
+(an L2 support vector machine); its curvature bound is 2 X^T W X instead of
+0.25 X^T W X.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CURVATURE = {"logistic": 0.25, "squared_hinge": 2.0}
+
 
 @dataclass
 class ModelSpec:
@@ -123,8 +129,12 @@ def _partials(rows: DataFrame, state: dict) -> dict[str, np.ndarray]:
                 use = (fold[:, None] >= 0) & (fold[:, None] != models["holdout"][None, :])
                 w = np.where(use, np.where(y[:, None] > 0, models["w1"][None, :], models["w0"][None, :]), 0.0)
                 z = xa @ models["coef"].T
-                p = 1.0 / (1.0 + np.exp(-np.clip(z, -35, 35)))
-                contrib = (w * (p - y[:, None])).T @ xa
+                if models["loss"] == "squared_hinge":
+                    sign = 2.0 * y[:, None] - 1.0
+                    dz = -2.0 * sign * np.maximum(0.0, 1.0 - sign * z)
+                else:
+                    dz = 1.0 / (1.0 + np.exp(-np.clip(z, -35, 35))) - y[:, None]
+                contrib = (w * dz).T @ xa
                 acc[g] = acc[g] + contrib if g in acc else contrib
         if acc:
             keys = list(acc)
@@ -145,9 +155,11 @@ _GROUP_SCHEMA = T.StructType([T.StructField("group", T.StringType()),
 
 
 def fit_many(rows: DataFrame, specs: list[ModelSpec], max_iter: int = 100, tol: float = 1e-6,
-             rows_per_task: int = 20_000) -> dict[int, tuple[float, np.ndarray] | None]:
+             rows_per_task: int = 20_000, loss: str = "logistic") -> dict[int, tuple[float, np.ndarray] | None]:
     """Fit every model; returns model_id -> (intercept, coefficients), None for one-class models.
 
+    `loss` is "logistic" or "squared_hinge".
+
     `rows` has columns group (string), fold (int), status (int), x (array<double>).
     Groups larger than `rows_per_task` are split over several tasks by a hash salt,
     so one very large group never lands in a single task.
@@ -182,7 +194,7 @@ def fit_many(rows: DataFrame, specs: list[ModelSpec], max_iter: int = 100, tol:
         keep = np.array([np.concatenate([[True], s.mask]) for s in ms])
         ridge = np.array([s.alpha * (1 - s.l1_ratio) for s in ms])
         lasso = np.array([s.alpha * s.l1_ratio for s in ms])
-        # Curvature bound: 0.25 * X^T W X / sum(w) <= 0.25 * lam * diag(X^T W X) / sum(w), with lam the largest
+        # Curvature bound (logistic): 0.25 * X^T W X / sum(w) <= 0.25 * lam * diag(X^T W X) / sum(w), lam the largest
         # eigenvalue of the Jacobi-scaled Gram; it depends on rows and features, not on the penalty.
         curv = np.zeros((len(ms), width + 1))
         cache: dict[tuple, np.ndarray] = {}
@@ -195,7 +207,7 @@ def fit_many(rows: DataFrame, specs: list[ModelSpec], max_iter: int = 100, tol:
                 diag = np.maximum(np.diag(sub), 1e-12)
                 lam = float(np.linalg.eigvalsh(sub / np.sqrt(np.outer(diag, diag))).max())
                 full = np.zeros(width + 1)
-                full[keep[j]] = 0.25 * lam * diag
+                full[keep[j]] = CURVATURE[loss] * lam * diag
                 cache[key] = full
             curv[j] = cache[key]
         pen = np.hstack([np.zeros((len(ms), 1)), np.repeat(ridge[:, None], width, axis=1)])
@@ -209,7 +221,7 @@ def fit_many(rows: DataFrame, specs: list[ModelSpec], max_iter: int = 100, tol:
         t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
         momentum = (t - 1) / t_next
         look = {g: b["coef"] + momentum * (b["coef"] - b["prev"]) for g, b in blocks.items()}
-        state = {g: {"holdout": b["holdout"], "w0": b["w0"], "w1": b["w1"], "coef": look[g]}
+        state = {g: {"holdout": b["holdout"], "w0": b["w0"], "w1": b["w1"], "coef": look[g], "loss": loss}
                  for g, b in blocks.items()}
         grads = _partials(data, state)
         change = 0.0
