@@ -14,7 +14,6 @@ Components are signed so that each one's largest absolute loading is positive.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -148,28 +147,104 @@ def randomized_pca(df: DataFrame, k: int, values: str = "values", oversample: in
     return PCAResult(eig, total, comps, mean, n)
 
 
-def grouped_pca(df: DataFrame, group: str, k: int = 10, values: str = "values",
-                min_rows: int | None = None, parallelism: int = 4) -> list[tuple]:
+_SUM_FANIN = 256
+_BLOCK_VALUES = 1 << 20
+
+
+def group_moment_sums(df: DataFrame, group: str, values: str = "values", fanin: int = _SUM_FANIN) -> DataFrame:
+    """Per group: n, column sums and X^T X in row blocks, as (group, block, n, s, ss).
+
+    Block b holds rows b*r .. b*r + r - 1 of X^T X (r rows of d, about a million
+    numbers) flattened in `ss`, and the matching column sums in `s`.
+
+    Every input partition folds its own rows into one partial per group it holds,
+    so raw rows are never shuffled and a group with a third of all rows is spread
+    over as many tasks as its rows fill. The partials are then summed block by
+    block in two levels (first within buckets of input partitions, then across
+    the buckets), so no task sums more than a bounded number of blocks however
+    many input partitions there are. Rows must hold no nulls.
+    """
+    key_type = df.schema[group].dataType
+    partial = T.StructType([T.StructField(group, key_type), T.StructField("block", T.IntegerType()),
+                            T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType())),
+                            T.StructField("ss", T.ArrayType(T.DoubleType()))])
+
+    def per_partition(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for g, part in pdf.groupby(group, sort=False):
+                x = np.vstack([np.asarray(v, dtype=float) for v in part[values]])
+                cur = acc.setdefault(g, [0, 0.0, 0.0])
+                cur[0] += x.shape[0]
+                cur[1] = cur[1] + x.sum(axis=0)
+                cur[2] = cur[2] + x.T @ x
+        for g, (n, s, ss) in acc.items():
+            d = len(s)
+            r = max(1, _BLOCK_VALUES // max(d, 1))
+            starts = list(range(0, d, r))
+            yield pd.DataFrame({group: [g] * len(starts), "block": np.arange(len(starts), dtype=np.int32),
+                                "n": np.full(len(starts), n), "s": [s[a:a + r] for a in starts],
+                                "ss": [ss[a:a + r].ravel() for a in starts]})
+
+    def add(pdf):
+        return pd.DataFrame({group: [pdf[group].iloc[0]], "block": [pdf["block"].iloc[0]],
+                             "n": [int(pdf["n"].sum())], "s": [np.sum(np.vstack(pdf["s"].to_numpy()), axis=0)],
+                             "ss": [np.sum(np.vstack(pdf["ss"].to_numpy()), axis=0)]})
+
+    partials = (df.select(group, values).where(F.col(group).isNotNull())
+                .mapInPandas(per_partition, partial)
+                .withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(fanin))))
+    level1 = partials.groupBy(group, "_bucket", "block").applyInPandas(add, partial)
+    return level1.groupBy(group, "block").applyInPandas(add, partial)
+
+
+def moments_from_blocks(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, column sums, X^T X) of one group from its rows of group_moment_sums."""
+    pdf = pdf.sort_values("block")
+    s = np.concatenate([np.asarray(v, dtype=float) for v in pdf["s"]])
+    gram = np.concatenate([np.asarray(v, dtype=float) for v in pdf["ss"]]).reshape(len(s), len(s))
+    return int(pdf["n"].iloc[0]), s, gram
+
+
+def grouped_pca(df: DataFrame, group: str, k: int = 10, values: str = "values", standardize: bool = True,
+                min_rows: int | None = None) -> DataFrame:
     """Separate PCA per group: (group, component, ratio, n_samples) for components 1..k.
 
-    Each group's covariance is a distributed MLlib aggregate over that group's
-    rows; groups are fitted concurrently as independent jobs.
+    With `standardize`, each group is z-scored with its own mean and population
+    standard deviation first (constant features become 0), so the spectrum is that
+    of the group's correlation matrix. The per-group X^T X comes from
+    group_moment_sums; each group's eigen-decomposition then runs in its own task,
+    whose input is d x d whatever the group's size. Groups with fewer than
+    `min_rows` (default k + 1) rows are left out.
     """
     min_rows = min_rows if min_rows is not None else k + 1
-    sizes = {r[group]: r["n"] for r in df.groupBy(group).agg(F.count("*").alias("n")).collect()}
-    groups = sorted(g for g, n in sizes.items() if n >= min_rows and g is not None)
-
-    def fit(g):
-        part = df.where(F.col(group) == F.lit(g))
-        res = exact_pca(part, values, k)
-        return [(g, i + 1, float(ev / res.total_variance) if res.total_variance > 0 else None, int(sizes[g]))
-                for i, ev in enumerate(res.eigenvalues[:k])]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        out = []
-        for rows in pool.map(fit, groups):
-            out.extend(rows)
-    return out
+    sums = group_moment_sums(df, group, values)
+    key_type = df.schema[group].dataType
+    out = T.StructType([T.StructField(group, key_type), T.StructField("component", T.IntegerType()),
+                        T.StructField("ratio", T.DoubleType()), T.StructField("n_samples", T.LongType())])
+
+    def spectrum(pdf):
+        n, s, gram = moments_from_blocks(pdf)
+        if n < min_rows:
+            return pd.DataFrame(columns=[f.name for f in out.fields])
+        mean = s / n
+        cov = (gram - n * np.outer(mean, mean)) / n
+        cov = (cov + cov.T) / 2
+        if standardize:
+            var = np.diag(cov).copy()
+            const = var <= 1e-12 * np.maximum(mean ** 2, 1e-300)
+            std = np.where(const, 1.0, np.sqrt(np.maximum(var, 0.0)))
+            cov = cov / np.outer(std, std)
+            cov[const, :] = 0.0
+            cov[:, const] = 0.0
+        eig = np.clip(np.linalg.eigvalsh(cov)[::-1], 0.0, None)
+        total = float(np.trace(cov))
+        m = min(k, n - 1, len(mean))
+        ratios = [float(e / total) if total > 0 else None for e in eig[:m]]
+        return pd.DataFrame({group: [pdf[group].iloc[0]] * m, "component": np.arange(1, m + 1, dtype=np.int32),
+                             "ratio": ratios, "n_samples": np.full(m, n, dtype=np.int64)})
+
+    return sums.groupBy(group).applyInPandas(spectrum, out)
 
 
 def default_projection_size(n: int, eps: float = 0.1) -> int:

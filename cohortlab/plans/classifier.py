@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import hash_order_key
+from cohortlab.operators import decomposition as D
 from cohortlab.operators import metrics as MT
 from cohortlab.operators.alignment import BURDEN, acronym_columns, align_inputs, unmatched_samples
 from cohortlab.operators.batch_logistic import ModelSpec, fit_many
@@ -92,42 +93,16 @@ def split_requests(members: DataFrame, extra_strata: tuple[str, ...] = ()) -> Da
             .withColumn("fold", F.coalesce("fold", F.lit(-1)).cast("int")))
 
 
-_MOMENT_SCHEMA = T.StructType([T.StructField("cohort", T.StringType()), T.StructField("n", T.LongType()),
-                               T.StructField("s", T.ArrayType(T.DoubleType())),
-                               T.StructField("ss", T.ArrayType(T.DoubleType()))])
-
-
 def cohort_moments(profiles: DataFrame) -> dict[str, tuple[int, np.ndarray, np.ndarray]]:
-    """Per cohort: n, sum of x and sum of x x^T, summed over Arrow batches then across tasks."""
+    """Per cohort: n, sum of x and sum of x x^T, gathered on the driver.
 
-    def per_batch(batches):
-        acc: dict[str, list] = {}
-        for pdf in batches:
-            for c, part in pdf.groupby("cohort", sort=False):
-                x = np.vstack([np.asarray(v, dtype=float) for v in part["values"]])
-                cur = acc.setdefault(c, [0, 0.0, 0.0])
-                cur[0] += x.shape[0]
-                cur[1] = cur[1] + x.sum(axis=0)
-                cur[2] = cur[2] + x.T @ x
-        for c, (n, s, ss) in acc.items():
-            yield pd.DataFrame({"cohort": [c], "n": [n], "s": [s], "ss": [ss.ravel()]})
-
-    out: dict[str, tuple[int, np.ndarray, np.ndarray]] = {}
-    # Rows of one cohort meet in a few tasks (hashed on cohort and a small salt), so
-    # each task returns few d x d partials.
-    n_tasks = max(1, int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = profiles.select("cohort", "values", "sample_id").repartition(
-        n_tasks, "cohort", F.pmod(F.xxhash64("sample_id"), F.lit(2)))
-    pdf = spread.select("cohort", "values").mapInPandas(per_batch, _MOMENT_SCHEMA).toPandas()
-    for c, n, s_, ss_ in zip(pdf["cohort"], pdf["n"], pdf["s"], pdf["ss"]):
-        s = np.asarray(s_, dtype=float)
-        ss = np.asarray(ss_, dtype=float).reshape(len(s), len(s))
-        if c in out:
-            n0, s0, ss0 = out[c]
-            out[c] = (n0 + int(n), s0 + s, ss0 + ss)
-        else:
-            out[c] = (int(n), s, ss)
-    return out
+    The sums come from one pass over the profiles (group_moment_sums), so a large
+    cohort is folded by every task that holds its rows; only the per-cohort d x d
+    sums reach the driver.
+    """
+    rows = profiles.select(F.col("cohort").cast("string").alias("cohort"), "values")
+    pdf = D.group_moment_sums(rows, "cohort").toPandas()
+    return {c: D.moments_from_blocks(part) for c, part in pdf.groupby("cohort", sort=False)}
 
 
 def top_components(cov: np.ndarray, k: int, seed: int = 0, oversample: int = 10, iterations: int = 4) -> np.ndarray:

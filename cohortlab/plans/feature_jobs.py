@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from cohortlab.operators import decomposition as D
 from cohortlab.operators import features as FT
+from cohortlab.operators.joins import broadcast_checked
 from cohortlab.operators.targets import positive_pairs
 from cohortlab.plans.context import Context
 
@@ -98,28 +99,21 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(j + 1, i, float(comps[i, j])) for j in range(comps.shape[1]) for i in range(comps.shape[0])]
     frame = spark.createDataFrame(rows, "component int, feature_idx int, loading double")
     genes = ctx.measured_genes.select("feature_idx", "gene_id")
-    return frame.join(F.broadcast(genes), "feature_idx", "left").select("component", "feature_idx", "gene_id",
+    return frame.join(broadcast_checked(genes), "feature_idx", "left").select("component", "feature_idx", "gene_id",
                                                                         "loading")
 
 
 def grouped_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cohort (at least 11 complete profiles): z-score within the cohort, then PCA."""
+    """Per cohort (at least 11 complete profiles): z-score within the cohort, then PCA.
+
+    One pass over the profiles builds every cohort's moments; each cohort's
+    spectrum is then solved in its own task.
+    """
     ctx = Context(spark, data_dir)
     data = (ctx.complete.select("sample_id", "values")
-            .join(ctx.cohorts.where(F.col("cohort").isNotNull()), "sample_id").persist())
-
-    def per_group_standardized(df):
-        return FT.standardize(df)
-
-    sizes = {r["cohort"]: r["n"] for r in data.groupBy("cohort").agg(F.count("*").alias("n")).collect()}
-    rows = []
-    for cohort in sorted(c for c, n in sizes.items() if n >= PCA_COMPONENTS + 1):
-        part = per_group_standardized(data.where(F.col("cohort") == cohort))
-        res = D.exact_pca(part, "values", PCA_COMPONENTS)
-        total = res.total_variance
-        for i, ev in enumerate(res.eigenvalues[:PCA_COMPONENTS]):
-            rows.append((cohort, i + 1, float(ev / total) if total > 0 else None, int(sizes[cohort])))
-    return spark.createDataFrame(rows, "cohort string, component int, ratio double, n_samples bigint")
+            .join(ctx.cohorts.where(F.col("cohort").isNotNull()), "sample_id"))
+    return D.grouped_pca(data.select(F.col("cohort").cast("string").alias("cohort"), "values"), "cohort",
+                         PCA_COMPONENTS, standardize=True, min_rows=PCA_COMPONENTS + 1)
 
 
 def approx_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +153,7 @@ def expression_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of each grouped gene's expression, split by its own mutation status."""
     ctx = Context(spark, data_dir)
     genes = ctx.grouped_gene_ids.join(ctx.measured_genes.select("gene_id", "feature_idx"), "gene_id")
-    values = (FT.long_values(ctx.profiles).join(F.broadcast(genes), "feature_idx")
+    values = (FT.long_values(ctx.profiles).join(broadcast_checked(genes), "feature_idx")
               .select("sample_id", "gene_id", "value"))
     hits = positive_pairs(ctx.t.mutation_calls).select("sample_id", "gene_id").withColumn("status", F.lit(1))
     labelled = (values.join(hits, ["sample_id", "gene_id"], "left")

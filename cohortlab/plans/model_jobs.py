@@ -22,6 +22,7 @@ from cohortlab.operators import models as M
 from cohortlab.operators import splits as SP
 from cohortlab.operators.alignment import BURDEN, acronym_columns
 from cohortlab.operators.features import ScalerModel
+from cohortlab.operators.joins import broadcast_checked
 from cohortlab.operators.ranking import global_row_number
 from cohortlab.plans.context import DEFAULT_GROUP, Context
 
@@ -190,7 +191,7 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     coefs = fit_logistic(spark, data_dir).where(F.col("feature") != "intercept")
     symbols = ctx.t.genes.select(F.col("gene_id").cast("string").alias("feature"), "symbol")
-    named = (coefs.join(F.broadcast(symbols), "feature", "left")
+    named = (coefs.join(broadcast_checked(symbols), "feature", "left")
              .withColumn("abs", F.abs("weight")).withColumn("sign", sign_of(F.col("weight"))))
     return global_row_number(named, [F.desc("abs"), F.asc("feature")], "rank") \
         .select("feature", "symbol", "weight", "abs", "sign", "rank")
@@ -301,7 +302,7 @@ def back_projected_gene_weights(spark: SparkSession, data_dir: str, k: int = 10)
     names = feature_names(ctx, len(weights))
     frame = spark.createDataFrame([(n, float(w)) for n, w in zip(names, weights)], "feature string, weight double")
     genes = ctx.t.genes.select(F.col("gene_id").cast("string").alias("feature"), "gene_id", "symbol", "description")
-    return (frame.join(F.broadcast(genes), "feature", "inner")
+    return (frame.join(broadcast_checked(genes), "feature", "inner")
             .select("gene_id", "symbol", "description", "weight", F.abs("weight").alias("abs")))
 
 
@@ -377,7 +378,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = model.featureImportances.toArray()
     frame = spark.createDataFrame([(n, float(v)) for n, v in zip(des.names, imp)], "feature string, importance double")
     genes = ctx.t.genes.select(F.col("gene_id").cast("string").alias("feature"), "symbol")
-    named = frame.join(F.broadcast(genes), "feature", "left")
+    named = frame.join(broadcast_checked(genes), "feature", "left")
     return global_row_number(named, [F.desc("importance"), F.asc("feature")], "rank")
 
 

@@ -118,3 +118,47 @@ def test_grouped_pca_ratios(spark):
     assert rows
     for r in rows:
         assert 0 <= r["ratio"] <= 1 and r["n_samples"] >= 11
+
+
+def _grouped_rows(seed=3):
+    """Made-up rows: a hot group over many partitions, a constant feature, a small group and a null group."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for i in range(90):
+        rows.append(("hot", [float(v) for v in rng.normal(size=3)] + [5.0, float(rng.normal() * 1e3)]))
+    for i in range(14):
+        rows.append(("mid", [float(v) for v in rng.normal(size=5) * [1, 2, 3, 4, 5]]))
+    for i in range(3):
+        rows.append(("tiny", [float(v) for v in rng.normal(size=5)]))
+    rows.append((None, [1.0, 2.0, 3.0, 4.0, 5.0]))
+    rows.append((None, [1.0, 2.0, 3.0, 4.0, 5.0]))
+    return rows
+
+
+def test_group_moment_sums_match_brute_force(spark):
+    rows = _grouped_rows()
+    df = spark.createDataFrame(rows, "g string, values array<double>").repartition(7)
+    pdf = D.group_moment_sums(df, "g", fanin=2).toPandas()
+    got = {g: D.moments_from_blocks(part) for g, part in pdf.groupby("g")}
+    assert set(got) == {"hot", "mid", "tiny"}
+    for g, (n, s, gram) in got.items():
+        x = np.array([v for k, v in rows if k == g])
+        assert n == len(x)
+        np.testing.assert_allclose(s, x.sum(axis=0), rtol=1e-12)
+        np.testing.assert_allclose(gram, x.T @ x, rtol=1e-12)
+
+
+def test_grouped_pca_matches_numpy(spark):
+    rows = _grouped_rows()
+    df = spark.createDataFrame(rows, "g string, values array<double>").repartition(5)
+    got = {(r["g"], r["component"]): (r["ratio"], r["n_samples"]) for r in D.grouped_pca(df, "g", k=3).collect()}
+    assert {g for g, _ in got} == {"hot", "mid"}
+    for g in ["hot", "mid"]:
+        x = np.array([v for k, v in rows if k == g])
+        std = x.std(axis=0)
+        z = np.where(std > 0, (x - x.mean(axis=0)) / np.where(std > 0, std, 1.0), 0.0)
+        eig = np.sort(np.linalg.eigvalsh(z.T @ z))[::-1]
+        for c in range(3):
+            ratio, n = got[(g, c + 1)]
+            assert n == len(x)
+            assert ratio == pytest.approx(eig[c] / eig.sum(), abs=1e-9)
