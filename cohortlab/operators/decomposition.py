@@ -162,7 +162,8 @@ def group_moment_sums(df: DataFrame, group: str, values: str = "values", fanin:
     over as many tasks as its rows fill. The partials are then summed block by
     block in two levels (first within buckets of input partitions, then across
     the buckets), so no task sums more than a bounded number of blocks however
-    many input partitions there are. Rows must hold no nulls.
+    many input partitions there are (with at most `fanin` input partitions one
+    level already is). Rows must hold no nulls.
     """
     key_type = df.schema[group].dataType
     partial = T.StructType([T.StructField(group, key_type), T.StructField("block", T.IntegerType()),
@@ -191,11 +192,11 @@ def group_moment_sums(df: DataFrame, group: str, values: str = "values", fanin:
                              "n": [int(pdf["n"].sum())], "s": [np.sum(np.vstack(pdf["s"].to_numpy()), axis=0)],
                              "ss": [np.sum(np.vstack(pdf["ss"].to_numpy()), axis=0)]})
 
-    partials = (df.select(group, values).where(F.col(group).isNotNull())
-                .mapInPandas(per_partition, partial)
-                .withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(fanin))))
-    level1 = partials.groupBy(group, "_bucket", "block").applyInPandas(add, partial)
-    return level1.groupBy(group, "block").applyInPandas(add, partial)
+    partials = df.select(group, values).where(F.col(group).isNotNull()).mapInPandas(per_partition, partial)
+    if partials.rdd.getNumPartitions() > fanin:
+        partials = (partials.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(fanin)))
+                    .groupBy(group, "_bucket", "block").applyInPandas(add, partial))
+    return partials.groupBy(group, "block").applyInPandas(add, partial)
 
 
 def moments_from_blocks(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
