@@ -29,8 +29,10 @@ from cohortlab.llm.text_arrays import (CHUNK_BYTES, LOWER, NOT_SPACE, RangeHashe
 from cohortlab.operators.joins import broadcast_checked
 from cohortlab.session import table_path
 
-#: Signatures handled together in one task.
-BUCKET_SIGNATURES = 1 << 20
+#: Signatures handled together in one task; larger buckets see fewer pairs twice.
+BUCKET_SIGNATURES = 1 << 22
+#: Signatures packed at a time.
+BLOCK_SIGNATURES = 1 << 20
 #: Ids sent to all tasks at most; a longer list is joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -123,7 +125,7 @@ def _signature_blocks(docs: DataFrame, size: int, percent: int, buckets: int) ->
                         ids.append(np.full(len(own), doc_id, dtype=np.int64))
                         signatures.append(own)
                         held += len(own)
-                if held > BUCKET_SIGNATURES:
+                if held > BLOCK_SIGNATURES:
                     yield block(ids, signatures)
                     ids, signatures, held, seen = [], [], 0, set()
         if held:
