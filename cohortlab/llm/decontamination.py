@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.tables import packed
 from cohortlab.llm.text_arrays import ALPHANUMERIC, LOWER, RangeHasher, covered, find_words, map_texts
 from cohortlab.session import table_path
 
@@ -194,7 +195,8 @@ def is_contaminated() -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those of which at least a twentieth repeats benchmark text."""
-    return find_overlap(docs, benchmark).where(~is_contaminated()).select(*[docs[f"`{c}`"] for c in docs.columns])
+    found = find_overlap(packed(docs, "text"), benchmark, keep=["_row"])
+    return found.where(~is_contaminated()).select("_row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

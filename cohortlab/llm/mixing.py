@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import stored
+from cohortlab.llm.tables import packed, stored
 from cohortlab.operators.joins import broadcast_checked
 from cohortlab.session import table_path
 
@@ -93,9 +93,9 @@ def count_copies(docs: DataFrame, size: Column, key: str = "doc_id") -> DataFram
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of `docs`."""
-    counted = count_copies(docs, word_count(F.col("text")))
-    return (counted.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    counted = count_copies(packed(docs, "doc_id", "source", "text"), word_count(F.col("text")))
+    return (counted.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("_row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

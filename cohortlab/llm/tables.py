@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlab.session import scratch_path
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The rows as one struct column `_row`, beside the columns that a step works on.
+
+    Whatever the step adds can't clash with a column of the rows; `select("_row.*")`
+    brings them back.
+    """
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *needed)

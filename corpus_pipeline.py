@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import decontamination, language_id, mixing, near_duplicates, personal_data
-from cohortlab.llm.tables import stored
+from cohortlab.llm.tables import packed, stored
 from cohortlab.session import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognizable language."""
-    predicted = language_id.predict_language(docs, language_id.learn_languages(docs))
-    return predicted.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    predicted = language_id.predict_language(packed(docs, "text"), language_id.learn_languages(docs), ["_row"])
+    return predicted.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
