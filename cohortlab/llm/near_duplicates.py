@@ -29,12 +29,12 @@ from cohortlab.llm.text_arrays import (CHUNK_BYTES, LOWER, NOT_SPACE, RangeHashe
 from cohortlab.operators.joins import broadcast_checked
 from cohortlab.session import table_path
 
-#: Signatures handled together in one task; larger buckets see fewer pairs twice.
-BUCKET_SIGNATURES = 1 << 22
-#: Signatures packed at a time.
-BLOCK_SIGNATURES = 1 << 20
+#: Signatures handled together in one task.
+BUCKET_SIGNATURES = 1 << 20
 #: Ids sent to all tasks at most; a longer list is joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Parts for each token in which similar sets may differ: more parts hold fewer tokens but agree more often.
+MARGIN = 1.5
 
 
 def token_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -74,7 +74,7 @@ class Parts:
 
     def level(self, n: int) -> int:
         differences = n * (100 - self.percent) // self.percent
-        return max(2, int(np.ceil(np.log2(1.15 * differences + 2))))
+        return max(2, int(np.ceil(np.log2(MARGIN * differences + 2))))
 
     def signatures(self, tokens: np.ndarray) -> np.ndarray:
         """One hash for each part that holds tokens, at each cut that a similar set may use."""
@@ -88,7 +88,7 @@ class Parts:
             own = np.add.reduceat(mixed, starts) + np.uint64(level)
             # So many of a similar pair's equal parts hold tokens; each side can do without almost half of
             # them, and leaves out its smallest ones, which unrelated texts share most often.
-            spare = (1 << level) - int(((1 << level) - 2) / 1.15) - ((1 << level) - len(starts)) - 1
+            spare = (1 << level) - int(((1 << level) - 2) / MARGIN) - ((1 << level) - len(starts)) - 1
             if spare > 1:
                 own = own[np.argsort(np.diff(np.append(starts, n)), kind="stable")[spare // 2:]]
             elif spare < 0:  # perhaps all equal parts are empty: tokens stand for themselves
@@ -125,7 +125,7 @@ def _signature_blocks(docs: DataFrame, size: int, percent: int, buckets: int) ->
                         ids.append(np.full(len(own), doc_id, dtype=np.int64))
                         signatures.append(own)
                         held += len(own)
-                if held > BLOCK_SIGNATURES:
+                if held > BUCKET_SIGNATURES:
                     yield block(ids, signatures)
                     ids, signatures, held, seen = [], [], 0, set()
         if held:
@@ -135,16 +135,36 @@ def _signature_blocks(docs: DataFrame, size: int, percent: int, buckets: int) ->
     return rows.mapInArrow(run, "bucket long, ids binary, signatures binary")
 
 
-def _first_of_each(table: pa.Table) -> pa.Table:
-    """Pairs of each document and the smallest one that agrees with it in some part."""
+def _first_of_each(table: pa.Table, buckets: int) -> pa.Table:
+    """Pairs of each document and the smallest one that agrees with it in some part, packed and dealt to buckets.
+
+    Other parts show the same pair in other tasks; packed, such repeats cost little.
+    """
     ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), dtype=np.int64)
     signatures = np.frombuffer(b"".join(table.column("signatures").to_pylist()), dtype=np.uint64)
     order = np.lexsort((ids, signatures))
     ids, signatures = ids[order], signatures[order]
     starts = np.flatnonzero(np.concatenate([[True], signatures[1:] != signatures[:-1]]))
     first = np.repeat(ids[starts], np.diff(np.append(starts, len(ids))))
-    pairs = np.unique(np.stack([ids, first])[:, ids != first], axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    pairs = _distinct(ids[ids != first], first[ids != first])
+    bucket = (mix(pairs[0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    used, starts = np.unique(bucket[order], return_index=True)
+    a, b = ([v.tobytes() for v in np.split(side[order], starts[1:])] if len(used) else [] for side in pairs)
+    return pa.table({"bucket": pa.array(used, pa.int64()), "a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.concatenate([[True], (np.diff(a) != 0) | (np.diff(b) != 0)])[:len(a)]
+    return a[new], b[new]
+
+
+def _unpacked_pairs(table: pa.Table) -> pa.Table:
+    """Each pair of a bucket once."""
+    a, b = _distinct(*[np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.int64) for c in ("a", "b")])
+    return pa.table({"a": a, "b": b})
 
 
 def _packed(tokens: np.ndarray) -> bytes:
@@ -268,7 +288,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 + total * 2 * (100 - percent) // percent // BUCKET_SIGNATURES
     blocks = _signature_blocks(docs, size, percent, buckets)
-    pairs = stored(blocks.groupBy("bucket").applyInArrow(_first_of_each, "a long, b long").distinct(), "candidates")
+    pairs = stored(blocks.groupBy("bucket").applyInArrow(lambda t: _first_of_each(t, buckets),
+                                                         "bucket long, a binary, b binary")
+                   .groupBy("bucket").applyInArrow(_unpacked_pairs, "a long, b long"), "candidates")
     # Equal sets are one document from here on.
     moved = copies.where("doc_id <> first_copy").select("doc_id", "first_copy").distinct()
     for side in ("a", "b"):
