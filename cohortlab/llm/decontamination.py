@@ -67,7 +67,7 @@ def _bound(column_of, low: np.ndarray, high: np.ndarray, value: np.ndarray, righ
     low, high = low.copy(), high.copy()
     while (open_ := low < high).any():
         middle = (low + high) // 2
-        at = column_of(np.minimum(middle, high - open_))
+        at = column_of(middle)
         goes_right = open_ & ((at <= value) if right else (at < value))
         low = np.where(goes_right, middle + 1, low)
         high = np.where(open_ & ~goes_right, middle, high)
@@ -85,7 +85,7 @@ def locate(words: np.ndarray, order: np.ndarray, wanted: Suffixes) -> tuple[np.n
         last = len(words) - 1
 
         def column_of(at, depth=depth):
-            position = order[np.maximum(at, 0)] + depth
+            position = order[np.minimum(at, len(order) - 1)] + depth
             return np.where(position <= last, words[np.minimum(position, last)], np.uint64(0))
 
         low, high = _bound(column_of, low, high, value, False), _bound(column_of, low, high, value, True)
