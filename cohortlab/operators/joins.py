@@ -34,6 +34,11 @@ def distinct_values(df: DataFrame, column: str, max_values: int = DEFAULT_EXPAND
     return sorted(r[0] for r in rows)
 
 
+def all_values(df: DataFrame, column: str) -> list:
+    """Every distinct non-null value, sorted: for values that become columns or models of their own."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+
+
 def expand_by(df: DataFrame, dim: DataFrame, column: str,
               max_values: int = DEFAULT_EXPAND_VALUES) -> DataFrame:
     """Give every row of `df` one copy per distinct value of `dim.column`.

@@ -71,7 +71,11 @@ def feature_names(ctx: Context, width: int) -> list[str]:
 
 
 def design(ctx: Context, with_covariates: bool = True, group: str = DEFAULT_GROUP) -> Design:
-    """Standardized expression (then covariates) for every labelled complete profile."""
+    """Standardized expression (then covariates) for every labelled complete profile.
+
+    A missing mutation burden gets the mean of the training samples, a missing
+    indicator 0, so every labelled sample has a row.
+    """
     scaler = ScalerModel.fit(ctx.profiles)
     width = len(scaler.mean)
     std = scaler.transform(ctx.complete.select("sample_id", "values"))
@@ -81,8 +85,11 @@ def design(ctx: Context, with_covariates: bool = True, group: str = DEFAULT_GROU
     if with_covariates:
         cov_table = ctx.t.sample_covariates
         covs = acronym_columns(cov_table) + [BURDEN]
-        cov = cov_table.select("sample_id", *covs).where(F.col(BURDEN).isNotNull())
-        rows = rows.join(cov, "sample_id").withColumn("x", F.concat("values", F.array(*[F.col(c) for c in covs])))
+        train = rows.where(F.col("partition") == "train").select("sample_id")
+        mean = cov_table.join(train, "sample_id", "left_semi").agg(F.avg(BURDEN)).first()[0] or 0.0
+        filled = [F.coalesce(F.col(c), F.lit(float(mean) if c == BURDEN else 0.0)) for c in covs]
+        rows = (rows.join(cov_table.select("sample_id", *covs), "sample_id", "left")
+                .withColumn("x", F.concat("values", F.array(*filled))))
         names = names + covs
     else:
         rows = rows.withColumn("x", F.col("values"))

@@ -42,13 +42,15 @@ def build_session(master: str = "local[8]", app_name: str = "cohortlab",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a local one only if none is configured."""
+    """Return the session's checkpoint folder; a temporary one is set only if none is and the session is local."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cohortlab-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
