@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.language_id import fold_of
-from cohortlab.llm.text_arrays import ALPHANUMERIC, LOWER, RangeHasher, find_words, map_texts, mix, ngrams
+from cohortlab.llm.text_arrays import (ALPHANUMERIC, CHUNK_BYTES, LOWER, RangeHasher, chunks, find_words, map_texts, mix,
+                                       ngrams)
 from cohortlab.session import table_path
 
 #: Common insults.
@@ -77,16 +78,18 @@ def _insult_hashes() -> np.ndarray:
 
 def choose_voters(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, max_voters: int = MAX_VOTERS) -> np.ndarray:
     """The insults, and the terms that most clearly prefer toxic texts."""
-    keys, docs = [], []
-    for hashes, of in _terms(data, offsets)[2]:
-        _, first = np.unique(mix(hashes + of.astype(np.uint64)), return_index=True)
-        keys.append(hashes[first])
-        docs.append(of[first])
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
-    _, first = np.unique(mix(keys + docs.astype(np.uint64)), return_index=True)
-    terms, inverse = np.unique(keys[first], return_inverse=True)
-    bad = np.bincount(inverse[toxic[docs[first]]], minlength=len(terms))
-    good = np.bincount(inverse[~toxic[docs[first]]], minlength=len(terms))
+    found = []
+    for low, high in chunks(offsets, CHUNK_BYTES):
+        terms = _terms(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])[2]
+        keys, docs = (np.concatenate(x) for x in zip(*terms))
+        _, first = np.unique(mix(keys + docs.astype(np.uint64)), return_index=True)
+        own, inverse = np.unique(keys[first], return_inverse=True)
+        is_toxic = toxic[low + docs[first]]
+        found.append((own, np.bincount(inverse[is_toxic], minlength=len(own)),
+                      np.bincount(inverse[~is_toxic], minlength=len(own))))
+    keys, bad, good = (np.concatenate(x) for x in zip(*found))
+    terms, inverse = np.unique(keys, return_inverse=True)
+    bad, good = (np.bincount(inverse, weights=x, minlength=len(terms)) for x in (bad, good))
     # Bits by which chance is unlikely to deal a term to the classes like this.
     share, part = toxic.mean(), bad / (bad + good)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -151,11 +154,11 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 1e-3, round
     return coefficients[:-1], float(coefficients[-1])
 
 
-def _families(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Smallest hash of each text's 3-word runs: most near copies have the same one."""
+def _families(data: np.ndarray, offsets: np.ndarray, number: int) -> np.ndarray:
+    """Smallest hash of each text's 3-word runs: most near copies have the same one. `number` is the first text's."""
     words, hashes, _ = _terms(data, offsets)
     grams, first = ngrams(hashes, words.docs, 3)
-    smallest = mix(np.arange(len(offsets) - 1, dtype=np.uint64))
+    smallest = mix(np.arange(number, number + len(offsets) - 1, dtype=np.uint64))
     docs = words.docs[first]
     order = np.lexsort((grams, docs))
     opens = np.flatnonzero(np.diff(docs[order], prepend=-1))
@@ -185,14 +188,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
                 np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64))
 
     # One text of each family of copies, or their rare words would look like a pattern.
-    one_each = np.sort(np.unique(_families(*packed(rows)), return_index=True)[1])
+    data, offsets = packed(rows)
+    families = np.concatenate([_families(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], low)
+                               for low, high in chunks(offsets, CHUNK_BYTES)])
+    one_each = np.sort(np.unique(families, return_index=True)[1])
     rows = [rows[k] for k in one_each]
     data, offsets = packed(rows)
     toxic = np.array([r["toxic"] > 0 for r in rows])
     voters = choose_voters(data, offsets, toxic)
-    who, what = _votes(data, offsets, voters)
     votes = np.zeros((len(rows), len(voters)))
-    votes[who, what] = 1
+    for low, high in chunks(offsets, CHUNK_BYTES):
+        who, what = _votes(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], voters)
+        votes[low + who, what] = 1
     return Classifier(voters, *fit_linear(votes, label_model(votes, toxic)))
 
 
