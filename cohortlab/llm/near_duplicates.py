@@ -6,8 +6,11 @@ one. Similar sets are found without comparing all pairs:
 1. The hash space is cut into more parts than two similar sets can differ in, so
    they agree in some part. Documents that agree in a part with the same first
    document form a neighbourhood.
-2. The documents of a neighbourhood are partitioned into groups of similar ones. The
-   matrix of tokens and groups bounds how many of a document's n-grams a group can
+2. Most neighbours share only some common phrase. Outlines, which count a set's tokens
+   in a few ranges of the hash space, tell them apart without the sets: two sets differ
+   in at least as many tokens as their counts do.
+3. The documents left in a neighbourhood are partitioned into groups of similar ones.
+   The matrix of tokens and groups bounds how many of a document's n-grams a group can
    hold; only groups that hold enough are opened, and their members compared.
 
 Comparisons count whole sets, so no link is lost or invented.
@@ -15,7 +18,7 @@ Comparisons count whole sets, so no link is lost or invented.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ BUCKET_SIGNATURES = 1 << 20
 BROADCAST_IDS = 2_000_000
 #: Parts for each token in which similar sets may differ: more parts hold fewer tokens but agree more often.
 MARGIN = 1.5
+#: Ranges of the smallest outline, and of the first comparison of any two.
+LEAST_RANGES = 16
 
 
 def token_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -58,7 +63,18 @@ def _set_keys(data: np.ndarray, offsets: np.ndarray, size: int) -> list:
     sets = token_sets(data, offsets, size)
     one = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
     two = [int(np.bitwise_xor.reduce(mix(s + np.uint64(7))).view(np.int64)) if len(s) else None for s in sets]
-    return [[len(s) for s in sets], one, two]
+    return [[len(s) for s in sets], one, two, [outline(s) if len(s) else None for s in sets]]
+
+
+def outline(tokens: np.ndarray) -> bytes:
+    """The size of a set, and how many of its tokens (255 at most) lie in each range of the hash space.
+
+    Small sets have a range for every two tokens, which unrelated ones need to differ enough.
+    """
+    n = len(tokens)
+    bits = int(np.ceil(np.log2(max(LEAST_RANGES, min(n / 2, 128), n / 8))))
+    counts = np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.int32(n).tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 class Parts:
@@ -230,42 +246,86 @@ def link_sets(sets: list[np.ndarray], percent: int, group_size: int = 32, piece:
     return [links.root(k) for k in range(len(sets))]
 
 
-def _link_neighbourhoods(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def link_outlines(outlines: list[bytes], percent: int, step: int = 64) -> list[int]:
+    """For each of several outlines, the first one that it is linked to by pairs whose sets may be similar.
+
+    Similar sets of a and b tokens differ in at most (100 - percent) / (100 + percent) * (a + b) tokens. All
+    pairs are compared by a few wide ranges, and those that pass by all ranges of the smaller set.
+    """
+    sizes = np.array([np.frombuffer(o, dtype=np.int32, count=1)[0] for o in outlines], dtype=np.int64)
+    order = np.argsort(sizes, kind="stable")
+    sizes, counts = sizes[order], [np.frombuffer(outlines[k], dtype=np.uint8, offset=4) for k in order]
+    ranges = np.array([len(c) for c in counts])
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")  # larger sets can't be similar
+
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        return np.stack([counts[k].reshape(width, -1).sum(axis=1, dtype=np.int32) for k in rows])
+
+    def close(x: np.ndarray, y: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        return (100 + percent) * apart <= (100 - percent) * (sizes[x] + sizes[y])
+
+    wide, labels = folded(np.arange(len(order)), LEAST_RANGES), order.copy()
+    for width in np.unique(ranges):
+        own = np.flatnonzero(ranges == width)
+        first, last = own[0], ends[own[-1]]
+        narrow = folded(np.arange(first, last), width)
+        for low in range(first, own[-1] + 1, step):
+            x = np.arange(low, min(low + step, own[-1] + 1))
+            y = np.arange(low, ends[x[-1]])
+            apart = sum(np.abs(wide[x, k][:, None] - wide[y, k]) for k in range(LEAST_RANGES))
+            near = close(x[:, None], y, apart) & (labels[x][:, None] != labels[y])
+            for row in np.flatnonzero(near.any(axis=1)):
+                others = y[near[row]]
+                others = others[labels[others] != labels[x[row]]]
+                apart = np.abs(narrow[others - first] - narrow[x[row] - first]).sum(axis=1)
+                joined = np.unique(np.append(labels[others[close(x[row], others, apart)]], labels[x[row]]))
+                if len(joined) > 1:
+                    labels[np.isin(labels, joined)] = joined[0]
+    roots = np.empty_like(labels)
+    roots[order] = labels
+    return roots.tolist()
+
+
+def _link_neighbourhoods(batches: Iterator[pa.RecordBatch], link: Callable[[list[bytes]], list[int]]
+                         ) -> Iterator[pa.RecordBatch]:
     """Links (a, b) inside each run of rows with equal keys."""
     def linked(ids: list[int], packed: list[bytes]) -> pa.RecordBatch:
-        root = link_sets([_unpacked(p) for p in packed], percent)
+        root = link(packed)
         pairs = [(ids[k], ids[r]) for k, r in enumerate(root) if k != r]
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     key, ids, packed = None, [], []
     for batch in batches:
-        for *row_key, doc_id, tokens in zip(*[c.to_pylist() for c in batch.columns]):
+        for *row_key, doc_id, content in zip(*[c.to_pylist() for c in batch.columns]):
             if row_key != key:
                 if len(ids) > 1:
                     yield linked(ids, packed)
                 key, ids, packed = row_key, [], []
             ids.append(doc_id)
-            packed.append(tokens)
+            packed.append(content)
     if len(ids) > 1:
         yield linked(ids, packed)
 
 
-def similar_links(first: DataFrame, tokens: DataFrame, percent: int, block: int = 4096) -> DataFrame:
-    """Links (a, b) that join all documents which similar pairs join.
+def links_within(first: DataFrame, contents: DataFrame, link: Callable[[list[bytes]], list[int]],
+                 block: int = 4096) -> DataFrame:
+    """Links (a, b) that join all documents of a neighbourhood which `link` joins by their contents.
 
-    `first` pairs documents with the smallest one of each part they agree in, so two
-    similar documents have a common b. All documents of one b are compared together;
-    beyond `block` of them, every pair of blocks is.
+    `first` pairs the documents of each neighbourhood with one of them, b; two similar
+    documents have a common b, here and in the result. All documents of one b are
+    compared together; beyond `block` of them, every pair of blocks is. `contents`
+    has a doc_id and one binary column.
     """
+    content = next(c for c in contents.columns if c != "doc_id")
     members = first.unionByName(first.select(F.col("b").alias("a"), "b").distinct())
     counts = first.groupBy("b").count().select("b", F.ceil((F.col("count") + 1) / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     dealt = (members.join(counts, "b").select("b", F.col("a").alias("doc_id"), F.explode(tasks).alias("task"))
-             .join(tokens, "doc_id").select("b", "task.low", "task.high", "doc_id", "tokens"))
+             .join(contents, "doc_id").select("b", "task.low", "task.high", "doc_id", content))
     return (dealt.repartition("b", "low", "high").sortWithinPartitions("b", "low", "high", "doc_id")
-            .mapInArrow(lambda batches: _link_neighbourhoods(batches, percent), "a long, b long"))
+            .mapInArrow(lambda batches: _link_neighbourhoods(batches, link), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -278,7 +338,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     a doc_id. Rows that repeat a doc_id share its component.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    keys = stored(map_texts(docs, lambda d, o: _set_keys(d, o, size), "n_shingles long, key_1 long, key_2 long",
+    keys = stored(map_texts(docs, lambda d, o: _set_keys(d, o, size), "n_shingles long, key_1 long, key_2 long, outline binary",
                             ["doc_id"]), "set-keys")
     same = ["n_shingles", "key_1", "key_2"]
     firsts = keys.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_copy"))
@@ -297,12 +357,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         pairs = (pairs.join(moved, pairs[side] == moved["doc_id"], "left")
                  .withColumn(side, F.coalesce("first_copy", side)).select("a", "b"))
     pairs = stored(pairs.where("a <> b").distinct(), "neighbours")
+    outlines = keys.where("outline is not null").select("doc_id", "outline")
+    pairs = stored(links_within(pairs, outlines, lambda found: link_outlines(found, percent)).where("a <> b").distinct(),
+                   "likely")
 
     needed = stored(pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
                     .distinct(), "compared")
     texts = docs.where("text is not null").join(broadcast_checked(needed, BROADCAST_IDS), "doc_id")
     tokens = (map_texts(texts, lambda d, o: [[_packed(s) for s in token_sets(d, o, size)]], "tokens binary", ["doc_id"]))
-    components = connected_components(similar_links(pairs, tokens, percent))
+    components = connected_components(
+        links_within(pairs, tokens, lambda found: link_sets([_unpacked(t) for t in found], percent)))
     return (copies.join(components, copies["first_copy"] == components["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_copy").alias("component_id")))
 

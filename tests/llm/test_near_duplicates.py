@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from cohortlab.llm import near_duplicates
@@ -49,13 +50,31 @@ def test_large_neighbourhoods_are_compared_block_by_block(spark):
     tokens = spark.createDataFrame([(k, bytearray(near_duplicates._packed(sets[k]))) for k in usable],
                                    "doc_id long, tokens binary")
     first = spark.createDataFrame([(k, usable[0]) for k in usable[1:]], "a long, b long")
-    links = near_duplicates.similar_links(first, tokens, 85, block=7)
+    links = near_duplicates.links_within(
+        first, tokens, lambda found: near_duplicates.link_sets([near_duplicates._unpacked(t) for t in found], 85), block=7)
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert {k: found.get(k, k) for k in usable} == {k: c for k, (n, c) in expected(rows, 4, 85).items() if n}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_outlines_lose_no_similar_pair(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for n in [1, 5, 30, 33, 250, 1000, 1030, 3000] * 3:
+        base = rng.integers(0, 1 << 64, n, dtype=np.uint64)
+        added = rng.integers(0, 1 << 64, n * (100 - percent) // percent, dtype=np.uint64)
+        sets += [np.unique(base), np.unique(np.concatenate([base, added]))]
+    roots = near_duplicates.link_outlines([near_duplicates.outline(s) for s in sets], percent, step=5)
+    for k, one in enumerate(sets):
+        for r, two in enumerate(sets):
+            shared = len(np.intersect1d(one, two))
+            if 100 * shared >= percent * (len(one) + len(two) - shared):
+                assert roots[k] == roots[r]
+    large = [k for k, s in enumerate(sets) if len(s) >= 250]
+    assert percent == 50 or len({roots[k] for k in large}) == len(large) // 2  # unrelated large sets stay apart
+
+
 def _bytes(rows):
-    import numpy as np
     encoded = [(t or "").encode() for t in rows]
     return (np.frombuffer(b"".join(encoded), dtype=np.uint8),
             np.concatenate([[0], np.cumsum([len(t) for t in encoded])]))
