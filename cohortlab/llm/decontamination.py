@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.tables import packed
-from cohortlab.llm.text_arrays import ALPHANUMERIC, LOWER, RangeHasher, covered, find_words, map_texts
+from cohortlab.llm.text_arrays import (ALPHANUMERIC, CHUNK_BYTES, LOWER, RangeHasher, chunks, covered, find_words,
+                                       map_texts)
 from cohortlab.session import table_path
 
 SHARD_BYTES = 4 << 20
@@ -35,8 +36,13 @@ class Suffixes(NamedTuple):
 def _word_hashes(data: np.ndarray, offsets: np.ndarray):
     data = LOWER[data]
     words = find_words(data, offsets, ALPHANUMERIC)
+    hashes = np.empty(len(words.starts), dtype=np.uint64)
+    for low, high in chunks(offsets, CHUNK_BYTES):
+        start, end = offsets[low], offsets[high]
+        own = slice(*np.searchsorted(words.starts, [start, end]))
+        hashes[own] = RangeHasher(data[start:end])(words.starts[own] - start, words.ends[own] - start)
     # The lowest bit is set, so that 0 can stand for the end of a text.
-    return words, RangeHasher(data)(words.starts, words.ends) | np.uint64(1)
+    return words, hashes | np.uint64(1)
 
 
 def benchmark_suffixes(items: list[tuple[int, str]], window: int) -> Suffixes:

@@ -43,20 +43,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def table(base: int) -> np.ndarray:
-        steps = np.full(1 << bits, base, dtype=np.uint64)
+        steps = np.full(n, base, dtype=np.uint64)
         steps[0] = 1
         return np.cumprod(steps)
     return table(_BASE), table(pow(_BASE, -1, 1 << 64))
 
 
+@cache
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(CHUNK_BYTES + 1)
+
+
 class RangeHasher:
     """64-bit hashes of any byte ranges of one array, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        forward, self._back = _powers(max(20, int(len(data)).bit_length()))
+        # Only a text longer than a chunk needs more powers; they are not kept.
+        forward, self._back = _chunk_powers() if len(data) <= CHUNK_BYTES else _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTE_VALUES[data] * forward[:len(data)], out=self._sums[1:])
 
