@@ -59,11 +59,18 @@ def token_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndar
     return sets
 
 
+def set_key(tokens: np.ndarray) -> tuple[int, int | None, int | None]:
+    """The size of a set and two hashes of all its tokens; only equal sets have equal keys."""
+    if not len(tokens):
+        return 0, None, None
+    return (len(tokens), int(mix(tokens).sum(dtype=np.uint64).view(np.int64)),
+            int(np.bitwise_xor.reduce(mix(tokens + np.uint64(7))).view(np.int64)))
+
+
 def _set_keys(data: np.ndarray, offsets: np.ndarray, size: int) -> list:
     sets = token_sets(data, offsets, size)
-    one = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
-    two = [int(np.bitwise_xor.reduce(mix(s + np.uint64(7))).view(np.int64)) if len(s) else None for s in sets]
-    return [[len(s) for s in sets], one, two, [outline(s) if len(s) else None for s in sets]]
+    keys = [set_key(s) for s in sets]
+    return [*[[k[i] for k in keys] for i in range(3)], [outline(s) if len(s) else None for s in sets]]
 
 
 def outline(tokens: np.ndarray) -> bytes:
@@ -135,8 +142,7 @@ def _signature_blocks(docs: DataFrame, size: int, percent: int, buckets: int) ->
                 part = offsets[low:high + 1]
                 for doc_id, tokens in zip(doc_ids[low:high], token_sets(data[part[0]:part[-1]], part - part[0], size)):
                     own = parts.signatures(tokens)
-                    key = (len(tokens), int(own.sum(dtype=np.uint64)), int(own[-1]) if len(own) else 0)
-                    if len(own) and key not in seen:
+                    if len(own) and (key := set_key(tokens)) not in seen:
                         seen.add(key)
                         ids.append(np.full(len(own), doc_id, dtype=np.int64))
                         signatures.append(own)

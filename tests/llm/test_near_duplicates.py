@@ -31,6 +31,13 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected(texts(), size, percent)
 
 
+def test_texts_that_differ_in_the_last_word_are_one_group(spark):
+    template = " ".join(f"word{k}" for k in range(60))
+    rows = [f"{template} end{k}" for k in range(400)]
+    found = near_duplicates.near_duplicate_groups(documents(spark, rows).coalesce(1), 4, 85).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_one_of_each_group_stays(spark):
     docs = documents(spark)
     kept = near_duplicates.keep_one_of_each(docs)
