@@ -47,15 +47,21 @@ def find_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
 
 
 def find_runs(sentences: Sentences, length: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last sentence of each run: at least `length` sentences that hold `min_words` words."""
+    """First and last sentence of each run, in order: at least `length` sentences that hold `min_words` words.
+
+    The shortest run that begins at each sentence and the shortest one that ends there. Together they cover
+    all sentences of any longer run, its last ones too.
+    """
     n = len(sentences.docs)
     if not n:
         return sentences.docs, sentences.docs
     total = np.cumsum(sentences.words)
-    first = np.arange(n)
-    last = np.maximum(np.searchsorted(total, total - sentences.words + min_words), first + length - 1)
-    inside = last < n
-    first, last = first[inside], last[inside]
+    before, each = total - sentences.words, np.arange(n)
+    last = np.maximum(np.searchsorted(total, before + min_words), each + length - 1)
+    first = np.minimum(np.searchsorted(before, total - min_words, side="right") - 1, each - length + 1)
+    first, last = np.concatenate([each, first]), np.concatenate([last, each])
+    inside = (first >= 0) & (last < n)
+    first, last = np.divmod(np.unique(first[inside] * n + last[inside]), n)  # many runs are the shortest both ways
     same = sentences.docs[first] == sentences.docs[last]
     return first[same], last[same]
 
@@ -64,7 +70,7 @@ def _run_hashes(data: np.ndarray, offsets: np.ndarray, length: int, min_words: i
     sentences = find_sentences(data, offsets)
     first, last = find_runs(sentences, length, min_words)
     hashes = RangeHasher(data)(sentences.starts[first], sentences.ends[last])
-    # A text's runs begin at its first sentences, one at each, so their places need no list.
+    # A text's runs are found in the same order again, so their places need no list.
     sizes = np.bincount(sentences.docs[first], minlength=len(offsets) - 1)
     runs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
                                     pa.array(hashes.view(np.int64)))
@@ -74,15 +80,14 @@ def _run_hashes(data: np.ndarray, offsets: np.ndarray, length: int, min_words: i
 def _without(data: np.ndarray, offsets: np.ndarray, repeated: pa.Array, length: int, min_words: int) -> list:
     """Texts without the sentences of the repeated runs, and how many those are."""
     sentences = find_sentences(data, offsets)
-    bounds = np.searchsorted(sentences.docs, np.arange(len(offsets)))
     first, last = find_runs(sentences, length, min_words)
-    last_of = dict(zip(first.tolist(), last.tolist()))
+    bounds = np.searchsorted(sentences.docs[first], np.arange(len(offsets)))
     texts, counts = [], []
     for doc, places in enumerate(repeated):
         gone: set[int] = set()
-        for place in places.as_py() or []:
-            start = int(bounds[doc]) + place
-            gone.update(range(start, last_of.get(start, start - 1) + 1))
+        for run in (int(bounds[doc]) + place for place in places.as_py() or []):
+            if run < bounds[doc + 1]:  # rows that repeat a doc_id may have fewer runs
+                gone.update(range(first[run], last[run] + 1))
         pieces, at = [], offsets[doc]
         for sentence in sorted(gone):
             pieces.append(data[at:sentences.starts[sentence]].tobytes())
@@ -95,8 +100,8 @@ def _without(data: np.ndarray, offsets: np.ndarray, repeated: pa.Array, length:
 def remove_repeated_sentences(docs: DataFrame, length: int = 2, min_words: int = 20) -> DataFrame:
     """The documents with `text` cut, and the added counts n_sentences and n_removed.
 
-    A run begins at every sentence and goes on until it has `length` sentences and
-    `min_words` words, so short phrases that many texts use are no repetition. Texts
+    A run has at least `length` sentences and `min_words` words, so short phrases that
+    many texts use are no repetition; a longer one is removed to its last sentence. Texts
     without such a run, null texts and rows without a doc_id stay as they are. Rows
     that repeat a doc_id count as one document.
     """

@@ -31,6 +31,15 @@ def test_only_later_sentence_runs_are_removed(spark):
     assert repeated_sentences.remove_repeated_sentences(documents(spark, [])).count() == 0
 
 
+def test_short_last_sentences_of_a_repeated_passage_are_removed(spark):
+    sentence = lambda name, n: " ".join(f"{name}{k}" for k in range(n)) + "."
+    passage = " ".join([sentence("long", 30), sentence("middle", 12), sentence("short", 3)])
+    rows = [passage, f"Other start! {passage} Another end.", passage]
+    found = {r["doc_id"]: r for r in repeated_sentences.remove_repeated_sentences(documents(spark, rows)).collect()}
+    assert [found[k]["n_removed"] for k in range(3)] == [0, 3, 3]
+    assert found[1]["text"].split() == ["Other", "start!", "Another", "end."] and not found[2]["text"].strip()
+
+
 def test_benchmark_overlap_equals_brute_force(spark):
     rows = texts()
     items = [(7, " ".join(rows[9].split()[5:30])), (3, rows[20]), (8, "one two"), (9, None), (None, "one"), (4, "")]
