@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -47,6 +48,22 @@ def test_base_spans_and_redaction(spark):
     assert texts[0] == "mail [EMAIL], or [CARD] now" and texts[3] is None and texts[7] == rows[7]
 
 
+def test_personal_data_is_found_in_other_notations(spark):
+    # Made up: none of these numbers and addresses belongs to anyone.
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    phone = lambda: f"1 ({digits(3)}) 555-{digits(4)}"
+    rows = []
+    for k in range(300):
+        rows += [f"so +{phone()} it is", f"so name{k}@mail{k % 7}.example.com it is", f"so {digits(8)} it is",
+                 f"so {digits(16)} it is"]
+    others = [f"so {phone()} it is", "so some.name (at) mail3.example.com it is", "so name [at] mail4.example [dot] com it is"]
+    docs = documents(spark, rows + others * 5)
+    found = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(docs).select("doc_id", "text").collect()}
+    assert [found[len(rows) + k] for k in range(3)] == ["so [NUMBER] it is", "so [ADDRESS] it is", "so [ADDRESS] it is"]
+    assert all(found[k] == rows[k] for k in range(2, len(rows), 4))  # numbers of another format stay
+
+
 def test_mix_reaches_targets(spark):
     rows = [" ".join(["w"] * (1 + (k * 37) % 90)) for k in range(400)] + [None, ""]
     docs = documents(spark, rows)
