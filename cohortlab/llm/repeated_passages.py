@@ -36,6 +36,24 @@ FIELDS = ("sample", "string", "doc", "low", "count")
 Entries = dict[str, np.ndarray]
 
 
+def lowest_places(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """Where the smallest of the next `reach` hashes stands, from each place on; the first one of equals.
+
+    A place is packed into the low bits of its hash, so long texts are taken in overlapping pieces.
+    """
+    found, step = [], int(PIECE) + 2 - reach
+    for start in range(0, len(hashes) - reach + 1, step):
+        piece = hashes[start:start + int(PIECE) + 1]
+        lowest, span = (piece & ~PIECE) | np.arange(len(piece), dtype=np.uint64), 1
+        while span * 2 <= reach:
+            lowest = np.minimum(lowest[:-span], lowest[span:])
+            span *= 2
+        if span < reach:
+            lowest = np.minimum(lowest[:len(lowest) - (reach - span)], lowest[reach - span:])
+        found.append((lowest & PIECE).astype(np.int64) + start)
+    return np.concatenate(found)
+
+
 def sample_entries(data: np.ndarray, offsets: np.ndarray, length: int) -> Entries:
     """Sample positions, each with the run of strings (`low`, `count`) that have it as their smallest hash.
 
@@ -49,17 +67,12 @@ def sample_entries(data: np.ndarray, offsets: np.ndarray, length: int) -> Entrie
     hasher = RangeHasher(data)
     places = np.arange(len(data) - word + 1)
     hashes = hasher(places, places + word)
-    lowest, span = (hashes & ~PIECE) | places.astype(np.uint64), 1
-    while span * 2 <= reach:
-        lowest = np.minimum(lowest[:-span], lowest[span:])
-        span *= 2
-    if span < reach:
-        lowest = np.minimum(lowest[:len(lowest) - (reach - span)], lowest[reach - span:])
+    lowest = lowest_places(hashes, reach)
     sizes = np.diff(offsets)
     long = np.flatnonzero(sizes >= length)
     usable = covered(offsets[:-1][long], sizes[long] - length + 1, len(lowest))
     low = np.flatnonzero(usable)
-    at = (lowest[low] & PIECE).astype(np.int64)
+    at = lowest[low]
     opens = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 0) | (np.diff(low) != 1)])[:len(low)])
     count = np.diff(np.append(opens, len(low)))
     low, at = low[opens], at[opens]

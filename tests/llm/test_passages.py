@@ -1,5 +1,7 @@
 import re
 
+import numpy as np
+
 from cohortlab.llm import decontamination, repeated_passages, repeated_sentences
 from tests.llm.rows import documents, texts
 
@@ -20,6 +22,16 @@ def test_repeated_bytes_equal_brute_force(spark):
     assert repeated_passages.remove_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_repeated_passages_far_into_a_long_text_have_equal_samples():
+    size, places = (1 << 24) + 20_000, (1_000, (1 << 24) + 5_000)
+    data = np.random.default_rng(1).integers(97, 123, size, dtype=np.uint8)
+    data[places[1]:places[1] + 500] = data[places[0]:places[0] + 500]
+    found = repeated_passages.sample_entries(data, np.array([0, size]), 100)
+    assert found["count"].sum() == size - 99
+    near = [{*found["sample"][(found["low"] > p) & (found["low"] + found["count"] < p + 400)].tolist()} for p in places]
+    assert near[0] and near[0] == near[1]
+
+
 def test_only_later_sentence_runs_are_removed(spark):
     shared = " ".join(f"word{k}" for k in range(15)) + ". " + " ".join(f"more{k}" for k in range(15)) + "."
     rows = [f"First text here. {shared} Its own end.", None, f"Other start! {shared}\nAnother end.", "Yes. No. Yes. No.",
