@@ -70,6 +70,18 @@ def feature_names(ctx: Context, width: int) -> list[str]:
     return [by_idx.get(i, f"feature_{i}") for i in range(width)]
 
 
+def add_covariates(rows: DataFrame, cov_table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All rows (with sample_id and partition) with covariate columns, and the names of those.
+
+    A missing mutation burden gets the mean of the training samples, a missing indicator 0.
+    """
+    covs = acronym_columns(cov_table) + [BURDEN]
+    train = rows.where(F.col("partition") == "train").select("sample_id")
+    mean = cov_table.join(train, "sample_id", "left_semi").agg(F.avg(BURDEN)).first()[0] or 0.0
+    filled = [F.coalesce(F.col(c), F.lit(float(mean) if c == BURDEN else 0.0)).alias(c) for c in covs]
+    return rows.join(cov_table.select("sample_id", *covs), "sample_id", "left").select(*rows.columns, *filled), covs
+
+
 def design(ctx: Context, with_covariates: bool = True, group: str = DEFAULT_GROUP) -> Design:
     """Standardized expression (then covariates) for every labelled complete profile.
 
@@ -83,13 +95,8 @@ def design(ctx: Context, with_covariates: bool = True, group: str = DEFAULT_GROU
     names = feature_names(ctx, width)
     covs: list[str] = []
     if with_covariates:
-        cov_table = ctx.t.sample_covariates
-        covs = acronym_columns(cov_table) + [BURDEN]
-        train = rows.where(F.col("partition") == "train").select("sample_id")
-        mean = cov_table.join(train, "sample_id", "left_semi").agg(F.avg(BURDEN)).first()[0] or 0.0
-        filled = [F.coalesce(F.col(c), F.lit(float(mean) if c == BURDEN else 0.0)) for c in covs]
-        rows = (rows.join(cov_table.select("sample_id", *covs), "sample_id", "left")
-                .withColumn("x", F.concat("values", F.array(*filled))))
+        rows, covs = add_covariates(rows, ctx.t.sample_covariates)
+        rows = rows.withColumn("x", F.concat("values", F.array(*covs)))
         names = names + covs
     else:
         rows = rows.withColumn("x", F.col("values"))
@@ -299,11 +306,8 @@ def back_projected_gene_weights(spark: SparkSession, data_dir: str, k: int = 10)
     data = standardized_complete(ctx).persist()
     pca = D.exact_pca(data, "values", k)
     scores = D.project(data, pca, k)
-    cov_table = ctx.t.sample_covariates
-    covs = acronym_columns(cov_table) + [BURDEN]
-    rows = (scores.join(split_frame(ctx), "sample_id")
-            .join(cov_table.select("sample_id", *covs).where(F.col(BURDEN).isNotNull()), "sample_id")
-            .withColumn("x", F.concat("scores", F.array(*[F.col(c) for c in covs]))))
+    rows, covs = add_covariates(scores.join(split_frame(ctx), "sample_id"), ctx.t.sample_covariates)
+    rows = rows.withColumn("x", F.concat("scores", F.array(*covs)))
     model = M.fit_logistic(SP.balanced_weights(rows.where(F.col("partition") == "train")).persist(), 0.1, 0.15)
     weights = back_project(pca.components[:, :k], model.coef[:k])
     names = feature_names(ctx, len(weights))
