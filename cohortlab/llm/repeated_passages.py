@@ -1,17 +1,17 @@
 """Removing passages that occur earlier in the corpus, byte by byte.
 
 Every byte that lies in a string of `length` bytes which also starts earlier is
-removed. All suffixes of a large corpus can't be sorted at once, so they are sorted
-in blocks, with the help of a cover sample: positions chosen so that equal strings
+removed. Equal strings are found by 64-bit hashes, not by sorting suffixes. To hash
+fewer of them, a cover sample is used: positions chosen so that equal strings
 of `length` bytes have a chosen position at the same place. (A difference cover
 chooses by position. Choosing by content, the smallest hash in reach, has the same
 property with a quarter of the positions.)
 
-1. The sample suffixes are dealt to buckets, and each bucket is sorted on its own.
-   Where all that surrounds a sample position has occurred before, every string
-   around it has, too. This settles long ties at once.
-2. Only where a sample suffix has occurred in other surroundings, the single strings
-   around it are sorted, again bucket by bucket.
+1. The sample positions are dealt to buckets by the hash of the bytes that follow, and
+   grouped there. Where all that surrounds a sample position has occurred before,
+   every string around it has, too. This settles long repeats at once.
+2. Only where the same bytes have occurred in other surroundings, the single strings
+   around them are hashed and grouped, again bucket by bucket.
 """
 
 from __future__ import annotations
