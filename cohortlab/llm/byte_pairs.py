@@ -28,7 +28,7 @@ from cohortlab.session import table_path
 
 #: Pieces that the tokenizer merges separately: English endings, words, numbers, signs, white space. White space is
 #: Unicode's, which doesn't hold the separators U+001C to U+001F.
-SPACE = r"\t-\r \x85\xA0  -     　"
+SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                        rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: A piece always ends where white space follows something else, so a long text can be cut there.

@@ -24,7 +24,7 @@ def encoding(ranks):
 def odd_texts() -> list[str | None]:
     # Made up for the test: signs, scripts and runs that a tokenizer may split in different ways.
     rng = random.Random(3)
-    alphabet = "aab  \n\t'sdé漢字かな0129٣½_-– \u0085\u001c ​　😀👩‍🔬"
+    alphabet = "aab  \n\t'sdé漢字かな0129٣½_-\u2013\u00A0\u0085\u001c\u2003\u200B\u3000\U0001F600\U0001F469\u200D\U0001F52C"
     mixed = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 200))) for _ in range(200)]
     return [*texts(), *mixed, "<|endoftext|> it's WE'LL", "a" * 5000, "ab" * 1500 + " " * 3000 + "x", "漢" * 2000,
             "the quick brown fox " * 200_000]
