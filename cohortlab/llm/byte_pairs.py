@@ -14,6 +14,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -221,27 +222,29 @@ class Encoder:
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
-        self._ids = np.zeros(0, dtype=np.uint32)
+        self._ids = np.zeros(0, dtype="<u4")
         self._ends = np.zeros(1, dtype=np.int64)
 
-    def _encode(self, text: str) -> np.ndarray:
-        pieces = PIECES.findall(text)
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        pieces = [PIECES.findall(text) for text in texts]
         if max(len(self._numbers), len(self._ids)) > REMEMBERED:
             self._forget()
-        if new := [p for p in dict.fromkeys(pieces) if p not in self._numbers]:
+        if new := [p for p in dict.fromkeys(chain.from_iterable(pieces)) if p not in self._numbers]:
             ids = self._vocabulary.value.encode_pieces([p.encode() for p in new])
             self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
-            self._ids = np.concatenate([self._ids, *ids], dtype=np.uint32, casting="unsafe")
+            self._ids = np.concatenate([self._ids, *ids], dtype="<u4", casting="unsafe")
             self._ends = np.append(self._ends, self._ends[-1] + np.cumsum([len(x) for x in ids]))
-        numbers = np.fromiter(map(self._numbers.__getitem__, pieces), dtype=np.int64, count=len(pieces))
-        starts = self._ends[numbers]
-        return self._ids[ranges(starts, self._ends[numbers + 1] - starts)]
+        for own in pieces:
+            numbers = np.fromiter(map(self._numbers.__getitem__, own), dtype=np.int64, count=len(own))
+            starts = self._ends[numbers]
+            yield self._ids[ranges(starts, self._ends[numbers + 1] - starts)].tobytes()
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> list:
         content = data.tobytes()
-        texts = (content[low:high].decode("utf-8", "replace") for low, high in zip(offsets[:-1], offsets[1:]))
-        found = [b"".join(self._encode(part).astype("<u4").tobytes() for part in _cuts(text, CHUNK_BYTES))
-                 for text in texts]
+        texts = [content[low:high].decode("utf-8", "replace") for low, high in zip(offsets[:-1], offsets[1:])]
+        # Only a text that is longer than a chunk, and then comes alone, has more than one part.
+        found = (list(self._encode(texts)) if len(texts) != 1 else
+                 [b"".join(chain.from_iterable(self._encode([part]) for part in _cuts(texts[0], CHUNK_BYTES)))])
         return [[len(ids) // 4 for ids in found], found]
 
 
