@@ -26,6 +26,7 @@ The same solver fits the squared hinge loss max(0, 1 - y z)^2 with y in {-1, 1}
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LOG = logging.getLogger(__name__)
+
 CURVATURE = {"logistic": 0.25, "squared_hinge": 2.0}
 
 
@@ -70,14 +73,28 @@ def _model_weights(spec: ModelSpec, counts: dict, folds: dict) -> tuple[float, f
     return n / (2.0 * n0), n / (2.0 * n1)
 
 
+#: So many partial sums at most meet in one task.
+_FANIN = 256
+
+
+def added_up(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key, with the sum of the arrays `vals`, added in two levels."""
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.iloc[:1].assign(vals=[np.sum(np.vstack(pdf["vals"].to_numpy()), axis=0)])
+
+    level = partials.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(_FANIN)))
+    level = level.groupBy(*keys, "_bucket").applyInPandas(add, level.schema).drop("_bucket")
+    return level.groupBy(*keys).applyInPandas(add, level.schema)
+
+
 _GRAM_SCHEMA = T.StructType([
     T.StructField("group", T.StringType()), T.StructField("fold", T.IntegerType()),
     T.StructField("status", T.IntegerType()), T.StructField("vals", T.ArrayType(T.DoubleType())),
 ])
 
 
-def _grams(rows: DataFrame) -> dict[tuple, np.ndarray]:
-    """One pass: per (group, fold, class), the Gram matrix of [1, x] (flattened partials summed)."""
+def _grams(rows: DataFrame, divided: bool) -> dict[tuple, np.ndarray]:
+    """One pass: per (group, fold, class), the Gram matrix of [1, x]; `divided` groups lie in several tasks."""
 
     def per_batch(batches):
         acc: dict[tuple, np.ndarray] = {}
@@ -98,16 +115,14 @@ def _grams(rows: DataFrame) -> dict[tuple, np.ndarray]:
 
     parts = rows.where(F.col("fold") >= 0).select("group", "fold", "status", "x").mapInPandas(per_batch, _GRAM_SCHEMA)
     out: dict[tuple, np.ndarray] = {}
-    pdf = parts.toPandas()
+    pdf = (added_up(parts, ["group", "fold", "status"]) if divided else parts).toPandas()
     for g, f, c, vals in zip(pdf["group"], pdf["fold"], pdf["status"], pdf["vals"]):
-        v = np.asarray(vals, dtype=float)
-        d = int(round(np.sqrt(len(v))))
-        key = (g, int(f), int(c))
-        out[key] = out[key] + v.reshape(d, d) if key in out else v.reshape(d, d)
+        d = int(round(np.sqrt(len(vals))))
+        out[g, int(f), int(c)] = np.asarray(vals, dtype=float).reshape(d, d)
     return out
 
 
-def _partials(rows: DataFrame, state: dict) -> dict[str, np.ndarray]:
+def _partials(rows: DataFrame, state: dict, divided: bool) -> dict[str, np.ndarray]:
     """One pass: per group, the summed gradient partials (models x (1 + width)) of the weighted log loss."""
     spark = rows.sparkSession
     bc = spark.sparkContext.broadcast(state)
@@ -141,22 +156,26 @@ def _partials(rows: DataFrame, state: dict) -> dict[str, np.ndarray]:
             yield pd.DataFrame({"group": keys, "vals": [acc[k].ravel() for k in keys]})
 
     parts = rows.select("group", "fold", "status", "x").mapInPandas(per_batch, _GROUP_SCHEMA)
-    out: dict[str, np.ndarray] = {}
-    pdf = parts.toPandas()
-    for g, vals in zip(pdf["group"], pdf["vals"]):
-        v = np.asarray(vals, dtype=float)
-        out[g] = out[g] + v if g in out else v
+    pdf = (added_up(parts, ["group"]) if divided else parts).toPandas()
     bc.unpersist()
-    return out
+    return {g: np.asarray(vals, dtype=float) for g, vals in zip(pdf["group"], pdf["vals"])}
 
 
 _GROUP_SCHEMA = T.StructType([T.StructField("group", T.StringType()),
                               T.StructField("vals", T.ArrayType(T.DoubleType()))])
 
 
+class Fits(dict):
+    """model_id -> (intercept, coefficients), or None for a model with one class; `converged` has the ids that are."""
+
+    def __init__(self, ids):
+        super().__init__(dict.fromkeys(ids))
+        self.converged: set[int] = set()
+
+
 def fit_many(rows: DataFrame, specs: list[ModelSpec], max_iter: int = 100, tol: float = 1e-6,
-             rows_per_task: int = 20_000, loss: str = "logistic") -> dict[int, tuple[float, np.ndarray] | None]:
-    """Fit every model; returns model_id -> (intercept, coefficients), None for one-class models.
+             rows_per_task: int = 20_000, loss: str = "logistic") -> Fits:
+    """Fit every model, until none of its coefficients changes by more than `tol`, relatively, or for `max_iter` passes.
 
     `loss` is "logistic" or "squared_hinge".
 
@@ -180,7 +199,9 @@ def fit_many(rows: DataFrame, specs: list[ModelSpec], max_iter: int = 100, tol:
     weights = {s.model_id: _model_weights(s, counts, folds) for s in specs}
     live = [s for s in specs if weights[s.model_id] is not None]
     by_group = _group_models(live)
-    grams = _grams(data)
+    # A group that is not divided has all its sums from one task.
+    divided = (sizes.agg(F.max("n")).first()[0] or 0) > rows_per_task
+    grams = _grams(data, divided)
 
     # Per group: models stacked as rows; coefficients padded to the group's width + 1 (intercept first).
     blocks = {}
@@ -214,34 +235,44 @@ def fit_many(rows: DataFrame, specs: list[ModelSpec], max_iter: int = 100, tol:
         step = np.where(keep, 1.0 / (curv + pen + 1e-12), 0.0)
         blocks[g] = {"ids": [s.model_id for s in ms], "w0": w0, "w1": w1, "holdout": holdout, "wsum": wsum,
                      "keep": keep, "ridge": ridge, "lasso": lasso, "step": step,
-                     "coef": np.zeros((len(ms), width + 1)), "prev": np.zeros((len(ms), width + 1))}
+                     "coef": np.zeros((len(ms), width + 1)), "prev": np.zeros((len(ms), width + 1)),
+                     "t": np.ones(len(ms)), "open": np.ones(len(ms), dtype=bool)}
 
-    t = 1.0
     for _ in range(max_iter):
-        t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
-        momentum = (t - 1) / t_next
-        look = {g: b["coef"] + momentum * (b["coef"] - b["prev"]) for g, b in blocks.items()}
-        state = {g: {"holdout": b["holdout"], "w0": b["w0"], "w1": b["w1"], "coef": look[g], "loss": loss}
-                 for g, b in blocks.items()}
-        grads = _partials(data, state)
-        change = 0.0
+        state, looks = {}, {}
         for g, b in blocks.items():
-            v = look[g]
-            grad = grads.get(g, np.zeros(v.size)).reshape(v.shape) / b["wsum"][:, None]
-            grad[:, 1:] += b["ridge"][:, None] * v[:, 1:]
-            moved = v - b["step"] * grad
-            thresh = b["step"][:, 1:] * b["lasso"][:, None]
-            moved[:, 1:] = np.sign(moved[:, 1:]) * np.maximum(np.abs(moved[:, 1:]) - thresh, 0.0)
-            moved = np.where(b["keep"], moved, 0.0)
-            delta = np.max(np.abs(moved - b["coef"]), axis=1) / (1.0 + np.max(np.abs(moved), axis=1))
-            change = max(change, float(delta.max(initial=0.0)))
-            b["prev"], b["coef"] = b["coef"], moved
-        t = t_next
-        if change < tol:
+            if (on := b["open"]).any():
+                t = b["t"][on]
+                t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
+                looks[g] = b["coef"][on] + ((t - 1) / t_next)[:, None] * (b["coef"][on] - b["prev"][on])
+                b["t"][on] = t_next
+                state[g] = {"holdout": b["holdout"][on], "w0": b["w0"][on], "w1": b["w1"][on], "coef": looks[g],
+                            "loss": loss}
+        if not state:
             break
+        grads = _partials(data, state, divided)
+        for g, v in looks.items():
+            b = blocks[g]
+            on = np.flatnonzero(b["open"])
+            grad = grads.get(g, np.zeros(v.size)).reshape(v.shape) / b["wsum"][on, None]
+            grad[:, 1:] += b["ridge"][on, None] * v[:, 1:]
+            moved = v - b["step"][on] * grad
+            thresh = b["step"][on, 1:] * b["lasso"][on, None]
+            moved[:, 1:] = np.sign(moved[:, 1:]) * np.maximum(np.abs(moved[:, 1:]) - thresh, 0.0)
+            moved = np.where(b["keep"][on], moved, 0.0)
+            change = np.maximum(np.abs(moved - b["coef"][on]), np.abs(moved - v)).max(axis=1)
+            # Momentum that points uphill is given up.
+            uphill = ((v - moved) * (moved - b["coef"][on]) / np.maximum(b["step"][on], 1e-300)).sum(axis=1) > 0
+            b["t"][on[uphill]] = 1.0
+            b["prev"][on], b["coef"][on] = b["coef"][on], moved
+            b["open"][on[change <= tol * (1.0 + np.abs(moved).max(axis=1))]] = False
     data.unpersist()
-    out: dict[int, tuple[float, np.ndarray] | None] = {s.model_id: None for s in specs}
+    out = Fits(s.model_id for s in specs)
     for b in blocks.values():
         for j, mid in enumerate(b["ids"]):
             out[mid] = (float(b["coef"][j, 0]), b["coef"][j, 1:].copy())
+            if not b["open"][j]:
+                out.converged.add(mid)
+    if left := len(live) - len(out.converged):
+        LOG.warning("%d of %d models have not converged after %d passes", left, len(live), max_iter)
     return out
