@@ -47,10 +47,8 @@ def roc_curve(df: DataFrame, by: list[str], score: str = "score", label: str = "
     points = marked.where(keep).select(*by, F.col("threshold").cast("double"),
                                        safe_ratio(F.col("fp"), F.col("N")).alias("fpr"),
                                        safe_ratio(F.col("tp"), F.col("P")).alias("tpr"))
-    origin = (pts.select(*by, "P", "N").distinct()
-              .select(*by, F.lit(None).cast("double").alias("threshold"),
-                      F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),
-                      F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr")))
+    origin = pts.select(*by).distinct().select(*by, F.lit(None).cast("double").alias("threshold"),
+                                               F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(points)
 
 
@@ -72,7 +70,7 @@ def auprc(df: DataFrame, by: list[str], score: str = "score", label: str = "stat
     pts = score_points(df, by, score, label).withColumn("_prec", F.col("tp") / (F.col("tp") + F.col("fp")))
     prev = pts.select(*by, (F.col("idx") + 1).alias("idx"), F.col("_prec").alias("_pprec"))
     joined = pts.join(prev, by + ["idx"], "left").withColumn("_pprec", F.coalesce("_pprec", F.lit(1.0)))
-    step = F.col("pos") / F.col("P")
+    step = safe_ratio(F.col("pos"), F.col("P"))
     agg = joined.groupBy(*by).agg(
         F.sum(step * (F.col("_prec") + F.col("_pprec")) / F.lit(2.0)).alias("auprc_trapezoid"),
         F.sum(step * F.col("_prec")).alias("average_precision"),

@@ -1,9 +1,10 @@
 """Splits, baseline metrics, model fits, search and explanation jobs.
 
 The single-target jobs label samples by the default gene group and model the
-known samples whose current profile has no missing element. Expression features
-are z-scored with the statistics of all current profiles of known samples; the
-covariates are the cohort indicators and the mutation burden, as stored.
+known samples whose current profile has no missing element. Where covariates (the
+cohort indicators and the mutation burden) are among the features, all features are
+z-scored with the statistics of the training rows; expression alone is z-scored with
+those of all current profiles of known samples.
 Each job is a function of (spark, data_dir).
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import sign_of
@@ -25,6 +26,8 @@ from cohortlab.operators.features import ScalerModel
 from cohortlab.operators.joins import broadcast_checked
 from cohortlab.operators.ranking import global_row_number
 from cohortlab.plans.context import DEFAULT_GROUP, Context
+from cohortlab.session import lasting_folder
+from cohortlab.sources.model_store import load_model, save_model
 
 SEED = 0
 TEST_SIZE = 0.1
@@ -82,25 +85,33 @@ def add_covariates(rows: DataFrame, cov_table: DataFrame) -> tuple[DataFrame, li
     return rows.join(cov_table.select("sample_id", *covs), "sample_id", "left").select(*rows.columns, *filled), covs
 
 
-def design(ctx: Context, with_covariates: bool = True, group: str = DEFAULT_GROUP) -> Design:
-    """Standardized expression (then covariates) for every labelled complete profile.
+def model_features(scaler: ScalerModel, raw: str = "values") -> Column:
+    """Standardized features; a missing value counts as the mean, which is 0."""
+    return F.transform(scaler.transform_column(raw), lambda v: F.coalesce(v, F.lit(0.0)))
 
-    A missing mutation burden gets the mean of the training samples, a missing
-    indicator 0, so every labelled sample has a row.
-    """
-    scaler = ScalerModel.fit(ctx.profiles)
-    width = len(scaler.mean)
-    std = scaler.transform(ctx.complete.select("sample_id", "values"))
-    rows = std.join(split_frame(ctx, group), "sample_id")
-    names = feature_names(ctx, width)
-    covs: list[str] = []
-    if with_covariates:
-        rows, covs = add_covariates(rows, ctx.t.sample_covariates)
-        rows = rows.withColumn("x", F.concat("values", F.array(*covs)))
-        names = names + covs
-    else:
-        rows = rows.withColumn("x", F.col("values"))
-    return Design(rows.select("sample_id", "status", "partition", "stratum", "x"), names, scaler, covs)
+
+def with_raw_covariates(profiles: DataFrame, cov_table: DataFrame, covs: list[str]) -> DataFrame:
+    """Profiles whose `values` go on with the covariates, null for samples without any."""
+    table = cov_table.select("sample_id", F.array(*covs).alias("_covs"))
+    missing = F.array(*[F.lit(None).cast("double")] * len(covs))
+    return (profiles.join(table, "sample_id", "left")
+            .withColumn("values", F.concat("values", F.coalesce("_covs", missing))).drop("_covs"))
+
+
+def design(ctx: Context, with_covariates: bool = True, group: str = DEFAULT_GROUP) -> Design:
+    """Standardized expression (then covariates) for every labelled complete profile."""
+    profiles = ctx.complete.select("sample_id", "values")
+    if not with_covariates:
+        scaler = ScalerModel.fit(ctx.profiles)
+        rows = scaler.transform(profiles, output="x").join(split_frame(ctx, group), "sample_id")
+        return Design(rows.select("sample_id", "status", "partition", "stratum", "x"),
+                      feature_names(ctx, len(scaler.mean)), scaler, [])
+    covs = acronym_columns(ctx.t.sample_covariates) + [BURDEN]
+    raw = with_raw_covariates(profiles, ctx.t.sample_covariates, covs).join(split_frame(ctx, group), "sample_id")
+    width = raw.agg(F.max(F.size("values"))).first()[0] or len(covs)
+    scaler = ScalerModel.fit(raw.where(F.col("partition") == "train"), width)
+    return Design(raw.select("sample_id", "status", "partition", "stratum", model_features(scaler).alias("x")),
+                  feature_names(ctx, width - len(covs)) + covs, scaler, covs)
 
 
 def coefficient_frame(spark: SparkSession, model: M.LinearModel, names: list[str],
@@ -424,24 +435,23 @@ def discriminant_projection(spark: SparkSession, data_dir: str, k: int = 300) ->
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fitted logistic model under a key as a Parquet table, reload it and score with both.
+    """Store two fitted models, load them by their keys in another session and score every labelled sample.
 
-    Output: model_key, sample_id, decision_function from the stored model and whether
-    the reloaded model gives the same value.
+    Output: model_key, sample_id, decision_function by the loaded model, and whether the
+    fitted one gives the same value.
     """
-    from cohortlab.session import scratch_path
     ctx = Context(spark, data_dir)
-    model, des = fit_logistic_model(ctx)
-    key = "suppressors-logistic-0.1-0.15"
-    path = scratch_path(spark, "model_store")
-    (spark.createDataFrame([(key, float(model.intercept), [float(v) for v in model.coef], des.names)],
-                           "model_key string, intercept double, coef array<double>, names array<string>")
-     .write.mode("error").parquet(path))
-    stored = spark.read.parquet(path).where(F.col("model_key") == key).first()
-    reloaded = M.LinearModel(stored["intercept"], np.asarray(stored["coef"]))
-    return des.rows.select(F.lit(key).alias("model_key"), "sample_id",
-                           model.decision("x").alias("decision_function"),
-                           (F.abs(model.decision("x") - reloaded.decision("x")) <= F.lit(1e-12)).alias("reloaded_matches"))
+    des = design(ctx, with_covariates=True)
+    train, folder = _train(des).persist(), lasting_folder(spark, "models")
+    scores = []
+    for alpha in (0.1, 1.0):
+        key, model = f"{DEFAULT_GROUP}-logistic-{alpha}", M.fit_logistic(train, alpha, 0.15)
+        save_model(spark, folder, key, model, des.names)
+        loaded, names = load_model(spark.newSession(), folder, key)
+        same = (F.lit(names == des.names) & (model.decision("x") == loaded.decision("x")))
+        scores.append(des.rows.select(F.lit(key).alias("model_key"), "sample_id",
+                                      loaded.decision("x").alias("decision_function"), same.alias("reloaded_matches")))
+    return scores[0].unionByName(scores[1])
 
 
 def result_document(spark: SparkSession, data_dir: str, inline_rows: int = 10_000) -> DataFrame:

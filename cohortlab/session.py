@@ -66,6 +66,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A shared folder that later sessions with the same settings find again."""
+    base = (spark.conf.get("cohortlab.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or ensure_checkpoint_dir(spark))
+    return base.rstrip("/") + f"/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame to reliable storage and return a short-lineage copy."""
     ensure_checkpoint_dir(df.sparkSession)

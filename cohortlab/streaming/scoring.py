@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.models import LinearModel, sigmoid
+from cohortlab.plans.model_jobs import model_features, with_raw_covariates
 from cohortlab.session import scratch_path
 from cohortlab.sources.tables import read_stream
 from cohortlab.sources.profiles import micros_since_epoch
@@ -23,16 +24,12 @@ def score_profile_stream(ctx, des, model: LinearModel, files_per_batch: int = 1)
     """(sample_id, test_set, status, decision_function, probability) for the design's labelled rows."""
     spark = ctx.spark
     out = scratch_path(spark, "profile_scores")
-    covs = des.covariates
-    static = ctx.t.sample_covariates.select("sample_id", *covs).where(F.col(covs[-1]).isNotNull()) if covs else None
     stream = (read_stream(spark, ctx.data_dir, "expression_profiles", files_per_batch)
               .where(F.size(F.filter("values", lambda x: x.isNull())) == 0)
-              .select("sample_id", micros_since_epoch("loaded_at").alias("k"),
-                      des.scaler.transform_column("values").alias("values")))
-    if static is not None:
-        stream = stream.join(static, "sample_id").withColumn("x", F.concat("values", F.array(*[F.col(c) for c in covs])))
-    else:
-        stream = stream.withColumn("x", F.col("values"))
+              .select("sample_id", micros_since_epoch("loaded_at").alias("k"), "values"))
+    if des.covariates:
+        stream = with_raw_covariates(stream, ctx.t.sample_covariates, des.covariates)
+    stream = stream.withColumn("x", model_features(des.scaler))
     scored = stream.select("sample_id", "k", model.decision("x").alias("decision_function"))
     query = (scored.writeStream.format("parquet")
              .option("path", out + "/scores").option("checkpointLocation", out + "/_checkpoint")

@@ -3,9 +3,12 @@ import pytest
 
 from cohortlab.operators import metrics as MT
 from cohortlab.operators import splits as SP
+from cohortlab.operators.models import LinearModel
 from cohortlab.plans import model_jobs as J
 from cohortlab.plans import model_sql as Q
 from cohortlab.plans.context import Context
+from cohortlab.sources.model_store import load_model, save_model
+from cohortlab.streaming.scoring import score_profile_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_views
 
@@ -68,14 +71,56 @@ def _kkt_logistic(x, y, w, coef, b0, alpha, l1):
     return max(viol.max(initial=0), abs(g0))
 
 
-def test_fit_logistic_meets_optimality(spark):
-    ctx = Context(spark, data_dir("sf0.01"))
-    model, des = J.fit_logistic_model(ctx)
-    train = J._train(des).collect()
-    x = np.array([r["x"] for r in train])
-    y = np.array([r["status"] for r in train], dtype=float)
-    w = np.array([r["weight"] for r in train])
-    assert _kkt_logistic(x, y, w, model.coef, model.intercept, 0.1, 0.15) < 1e-6
+def test_fit_logistic_is_optimal_for_features_built_from_the_tables(spark):
+    folder = data_dir("sf0.01")
+    ctx = Context(spark, folder)
+    split = {r["sample_id"]: r for r in J.stratified_split(spark, folder).collect()}
+    profiles = {r["sample_id"]: r["values"] for r in ctx.complete.collect()}
+    covariates = {r["sample_id"]: r for r in ctx.t.sample_covariates.collect()}
+    names = [c for c in ctx.t.sample_covariates.columns if c.startswith("acronym_")] + ["n_mutations_log1p"]
+    ids = [i for i, r in split.items() if r["partition"] == "train"]
+    raw = np.array([[*profiles[i], *(covariates[i][c] if i in covariates else None for c in names)] for i in ids],
+                   dtype=float)
+    mean, sd = np.nanmean(raw, axis=0), np.nanstd(raw, axis=0)
+    x = np.nan_to_num((raw - mean) / np.where(sd > 0, sd, np.inf))
+    genes = {r["feature_idx"]: str(r["gene_id"]) for r in ctx.t.genes.collect() if r["feature_idx"] is not None}
+    features = [genes.get(k, f"feature_{k}") for k in range(x.shape[1] - len(names))] + names
+    weights = {r["feature"]: r["weight"] for r in J.fit_logistic(spark, folder).collect()}
+    assert set(weights) == {*features, "intercept"}
+    y = np.array([split[i]["status"] for i in ids], dtype=float)
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (1 - y).sum()))
+    assert _kkt_logistic(x, y, w, np.array([weights[f] for f in features]), weights["intercept"], 0.1, 0.15) < 1e-6
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_every_labelled_sample_is_scored(spark, scale):
+    folder = data_dir(scale)
+    ctx = Context(spark, folder)
+    des = J.design(ctx)
+    model = LinearModel(0.5, np.linspace(-1, 1, len(des.names)))
+    found = {r["sample_id"]: r for r in score_profile_stream(ctx, des, model).collect()}
+    expected = {r["sample_id"]: r for r in J._score_rows(des.rows, model).collect()}
+    assert set(found) == set(expected) == {r["sample_id"] for r in J.stratified_split(spark, folder).collect()}
+    assert all(found[i]["decision_function"] == pytest.approx(expected[i]["decision_function"]) for i in expected)
+
+
+def test_one_class_groups_have_an_origin_and_no_precision(spark):
+    rows = spark.createDataFrame([("neg", 0, 0.1), ("neg", 0, 0.4), ("pos", 1, 0.3)], "g string, status int, score double")
+    points = {(r["g"], r["threshold"]): (r["fpr"], r["tpr"]) for r in MT.roc_curve(rows, ["g"]).collect()}
+    assert points["neg", None] == points["pos", None] == (0.0, 0.0)
+    assert points["neg", 0.1] == (1.0, None) and points["pos", 0.3] == (None, 1.0)
+    areas = {r["g"]: (r["auprc_trapezoid"], r["average_precision"]) for r in MT.auprc(rows, ["g"]).collect()}
+    assert areas == {"neg": (None, None), "pos": (1.0, 1.0)}
+
+
+def test_another_session_loads_the_last_model_of_a_key(spark, tmp_path):
+    folder, key = str(tmp_path / "models"), "a key/with: signs %"
+    with pytest.raises(KeyError):
+        load_model(spark, folder, key)
+    for intercept in (1.0, 2.0):
+        save_model(spark, folder, key, LinearModel(intercept, np.array([0.1, -1e-300]), {"alpha": 0.1}), ["a", "b"])
+    model, names = load_model(spark.newSession(), folder, key)
+    assert (model.intercept, model.coef.tolist(), model.params, names) == (2.0, [0.1, -1e-300], {"alpha": 0.1}, ["a", "b"])
 
 
 def test_lasso_meets_optimality(spark):
