@@ -10,7 +10,7 @@ Objectives (weights w normalized by their sum, b the coefficients without the
 unpenalized intercept):
 * logistic:  sum(w * logloss) / sum(w) + alpha * (l1 * |b|_1 + (1 - l1) / 2 * |b|^2)
 * lasso:     sum((y - b0 - x.b)^2) / (2n) + alpha * |b|_1
-* linear SVM: 0.5 * |b|^2 + C * sum(w * hinge), i.e. regParam = 1 / (C * sum(w)) in MLlib's form
+* linear SVM: 0.5 * |b|^2 + C * sum(w * hinge), by `hinge.fit_hinge`
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators import metrics as MT
+from cohortlab.operators.hinge import fit_hinge
 from cohortlab.operators.splits import balanced_weights
 
 
@@ -97,13 +98,10 @@ def fit_lasso(df: DataFrame, alpha: float, features: str = "x", label: str = "st
 
 
 def fit_linear_svm(df: DataFrame, C: float = 1.0, features: str = "x", label: str = "status",
-                   weight: str = "weight", max_iter: int = 2000, tol: float = 1e-10) -> LinearModel:
+                   weight: str = "weight") -> LinearModel:
     """Class-weighted hinge loss with an L2 penalty on the coefficients (not the intercept)."""
-    total_weight = df.agg(F.sum(weight)).first()[0]
-    svc = LinearSVC(featuresCol="_features", labelCol=label, weightCol=weight, regParam=1.0 / (C * total_weight),
-                    standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    model = svc.fit(_vectors(df, features).withColumn(label, F.col(label).cast("double")))
-    return LinearModel(float(model.intercept), np.asarray(model.coefficients.toArray()), {"C": C})
+    (intercept, *coef), gap = fit_hinge(df, features, label, weight, C)
+    return LinearModel(float(intercept), np.asarray(coef), {"C": C, "duality_gap": gap})
 
 
 def logistic_grid(alphas: list[float], l1_ratios: list[float]) -> list[dict]:
