@@ -27,8 +27,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     Events have conv_id, seq, kind, target, role and text. `target` numbers the
     message that a delta, edit or regeneration changes (from 0, in opening order);
-    null means the latest. A regeneration empties its message and discards all that
-    were opened after it until then. Events with the same seq apply in the order of
+    null means the latest that still exists. A regeneration empties its message and
+    discards all that were opened after it until then, so its message is the latest again.
+    A discarded message never comes back, also if later events name it. Events with the same seq apply in the order of
     role and text; repeated rows are separate events. Null texts and roles are empty.
     Unknown kinds, and changes to messages not yet opened, are ignored.
     """
@@ -38,10 +39,13 @@ def fold_events(events: DataFrame) -> DataFrame:
                .select("conv_id", "seq", "kind", "target", F.coalesce("role", F.lit("")).alias("role"),
                        F.coalesce("text", F.lit("")).alias("text"))
                .withColumn("event", F.row_number().over(told))
-               .withColumn("latest", F.sum((F.col("kind") == "message").cast("long")).over(so_far) - 1)
-               .withColumn("message", F.when(F.col("kind") == "message", F.col("latest"))
+               .withColumn("newest", F.sum((F.col("kind") == "message").cast("long")).over(so_far) - 1)
+               .withColumn("latest", F.last(F.when(F.col("kind") == "message", F.col("newest")).when(
+                   (F.col("kind") == "regenerate") & F.col("target").between(F.lit(0), F.col("newest")),
+                   F.col("target")), ignorenulls=True).over(so_far))
+               .withColumn("message", F.when(F.col("kind") == "message", F.col("newest"))
                            .otherwise(F.coalesce("target", "latest")))
-               .where("message between 0 and latest"))
+               .where("message between 0 and newest"))
     anew = F.max(F.when(F.col("kind") != "delta", F.col("event")))
     texts = F.array_sort(F.collect_list(F.struct("event", "text")))
     folded = (changes.groupBy("conv_id", "message")

@@ -45,8 +45,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return (sizes.withColumn("weight", weight).withColumn("room", F.col("source_size") * float(max_repeats))
             .withColumn("full_at", F.col("room") / F.col("weight"))
             .withColumn("level", (F.sum("source_size").over(everything) * share - filled) / open_weight)
-            .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "source", "level")))
-                        .over(everything)["level"])
+            .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct(
+                "full_at", F.col("source").isNull().alias("last"), "source", "level"))).over(everything)["level"])
             .select("source", "source_size", F.least("room", F.coalesce(F.col("weight") * F.col("level"), "room"))
                     .alias("target")))
 

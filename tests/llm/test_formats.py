@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.llm import chat_format, mixing, personal_data
@@ -34,6 +35,41 @@ def test_events_fold_into_final_messages(spark):
     assert [(r["role"], r["text"]) for r in found] == [("user", "hey"), ("assistant", "good day")]
 
 
+def test_after_a_regeneration_its_message_is_the_latest(spark):
+    # A made-up log: the answer starts anew after two more messages, which are discarded.
+    events = [(1, "message", None, "user", "hi"), (2, "message", None, "assistant", "old"),
+              (3, "message", None, "user", "gone"), (4, "message", None, "assistant", "gone"), (5, "regenerate", 1, None, None),
+              (6, "delta", None, None, "new"), (7, "delta", None, None, " answer"), (8, "message", None, "user", "thanks"),
+              (9, "delta", None, None, "!")]
+    rows = spark.createDataFrame([(5, *e) for e in events],
+                                 "conv_id long, seq long, kind string, target long, role string, text string")
+    found = chat_format.fold_events(rows).orderBy("message").collect()
+    assert [(r["role"], r["text"]) for r in found] == [("user", "hi"), ("assistant", "new answer"), ("user", "thanks!")]
+    assert chat_format.fold_events(rows.where("false")).count() == 0
+
+
+def filled_up(sizes, weights=(3, 1, 2), share=1.5, most=2):
+    """Targets by handing out the excess again and again."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[k % 3] for k, s in enumerate(order)}
+    full = set()
+    while True:
+        left = share * sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        level = left / (sum(weight[s] for s in order if s not in full) or 1)
+        over = {s for s in order if s not in full and weight[s] * level > most * sizes[s] + 1e-9}
+        if not over:
+            return {s: most * sizes[s] if s in full else weight[s] * level for s in order}
+        full |= over
+
+
+def test_targets_share_what_full_sources_leave(spark):
+    for sizes in ({"a": 300, None: 100}, {"a": 10, "b": 500, "c": 20, "d": 70, None: 5}, {None: 4}, {"a": 6, "b": 2, None: 4},
+                  {"a": 0, "b": 9}, {"a": 90, "b": 30, "c": 60, "d": 90}):
+        rows = spark.createDataFrame([(s, float(n)) for s, n in sizes.items()], "source string, source_size double")
+        found = {r["source"]: r["target"] for r in mixing.source_targets(rows).collect()}
+        assert found == pytest.approx(filled_up(sizes)), sizes
+
+
 def test_base_spans_and_redaction(spark):
     # Made up: none of these belongs to anyone.
     rows = ["mail a.b@c-d.example.org, or 4111 1111 1111 1111 now", "ip 10.0.0.256 and 10.0.0.25!", "+1 (555) 555-0100 ok",
