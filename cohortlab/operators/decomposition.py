@@ -207,6 +207,22 @@ def moments_from_blocks(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]
     return int(pdf["n"].iloc[0]), s, gram
 
 
+def covariance_from_moments(n: int, s: np.ndarray, gram: np.ndarray,
+                            standardize: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(mean, scale, covariance) of n rows; with `standardize`, of their z-scores, where constant features are 0.
+
+    A constant feature has scale infinity, so that dividing by the scale gives 0.
+    """
+    mean = s / n
+    cov = (gram - n * np.outer(mean, mean)) / n
+    cov = (cov + cov.T) / 2
+    if not standardize:
+        return mean, np.ones(len(mean)), cov
+    var = np.diag(cov).copy()
+    scale = np.where(var <= 1e-12 * np.maximum(mean ** 2, 1e-300), np.inf, np.sqrt(np.maximum(var, 0.0)))
+    return mean, scale, cov / scale[:, None] / scale
+
+
 def grouped_pca(df: DataFrame, group: str, k: int = 10, values: str = "values", standardize: bool = True,
                 min_rows: int | None = None) -> DataFrame:
     """Separate PCA per group: (group, component, ratio, n_samples) for components 1..k.
@@ -228,16 +244,7 @@ def grouped_pca(df: DataFrame, group: str, k: int = 10, values: str = "values",
         n, s, gram = moments_from_blocks(pdf)
         if n < min_rows:
             return pd.DataFrame(columns=[f.name for f in out.fields])
-        mean = s / n
-        cov = (gram - n * np.outer(mean, mean)) / n
-        cov = (cov + cov.T) / 2
-        if standardize:
-            var = np.diag(cov).copy()
-            const = var <= 1e-12 * np.maximum(mean ** 2, 1e-300)
-            std = np.where(const, 1.0, np.sqrt(np.maximum(var, 0.0)))
-            cov = cov / np.outer(std, std)
-            cov[const, :] = 0.0
-            cov[:, const] = 0.0
+        mean, _, cov = covariance_from_moments(n, s, gram, standardize)
         eig = np.clip(np.linalg.eigvalsh(cov)[::-1], 0.0, None)
         total = float(np.trace(cov))
         m = min(k, n - 1, len(mean))

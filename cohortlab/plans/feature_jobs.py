@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.functions.columns import normalize_cohort, normalize_gender, trimmed
 from cohortlab.operators import decomposition as D
 from cohortlab.operators import features as FT
+from cohortlab.operators.confounders import explained_by_attributes
 from cohortlab.operators.joins import broadcast_checked
+from cohortlab.operators.summaries import balanced_cohorts
 from cohortlab.operators.targets import positive_pairs
 from cohortlab.plans.context import Context
 
 PCA_COMPONENTS = 10
+CONTROL_COHORT = "BRX"  # judged whether its genders are balanced or not
 VARIANCE_THRESHOLDS = [0.25, 0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.9, 0.95, 0.98, 0.99, 1.0]
 PROJECTION_SIZE = 256
 
@@ -116,6 +120,27 @@ def grouped_pca(spark: SparkSession, data_dir: str) -> DataFrame:
                          PCA_COMPONENTS, standardize=True, min_rows=PCA_COMPONENTS + 1)
 
 
+def component_confounders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the leading expression components that disease, organ or gender explains.
+
+    Over all samples, and for gender also within each cohort whose genders are balanced
+    and within one control cohort. Cohorts need 11 complete profiles.
+    """
+    ctx = Context(spark, data_dir)
+    known = ctx.t.tumor_samples.groupBy("sample_id").agg(
+        F.max(normalize_cohort("cohort")).alias("cohort"), F.max(F.lower(trimmed("organ"))).alias("organ"),
+        F.max(normalize_gender("gender")).alias("gender"))
+    samples = ctx.complete.select("sample_id", "values").join(known, "sample_id")
+    balanced = balanced_cohorts(ctx.t.tumor_samples).where(F.col("balanced") | (F.col("cohort") == CONTROL_COHORT))
+    large = (samples.join(broadcast_checked(balanced.select("cohort")), "cohort", "left_semi")
+             .groupBy("cohort").agg(F.count("*").alias("n")).where(F.col("n") > PCA_COMPONENTS).select("cohort"))
+    named = lambda *names: F.create_map(*[c for name in names for c in (F.lit(name), F.col(name))])
+    every = samples.select(F.lit("ALL").alias("scope"), "values", named("cohort", "organ", "gender").alias("attributes"))
+    single = (samples.join(broadcast_checked(large), "cohort", "left_semi")
+              .select(F.col("cohort").alias("scope"), "values", named("gender").alias("attributes")))
+    return explained_by_attributes(every.unionByName(single), PCA_COMPONENTS)
+
+
 def approx_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = standardized_complete(Context(spark, data_dir)).persist()
     res = D.randomized_pca(data, PCA_COMPONENTS)
