@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import hash_order_key
+from cohortlab.functions.columns import hash_order_key, safe_ratio
 from cohortlab.operators import decomposition as D
 from cohortlab.operators import metrics as MT
-from cohortlab.operators.alignment import BURDEN, acronym_columns, align_inputs, unmatched_samples
+from cohortlab.operators.alignment import ACRONYM_PREFIX, BURDEN, acronym_columns, align_inputs, unmatched_samples
 from cohortlab.operators.batch_logistic import ModelSpec, fit_many
 from cohortlab.operators.ranking import running_within
 from cohortlab.operators.requests import parse_requests, rejected_requests
@@ -48,11 +48,16 @@ def tiered_components(n: int, positives: int) -> int:
     return 100 if m > 500 else 50 if m > 250 else 30
 
 
+def usable_samples(ctx: Context) -> DataFrame:
+    """(sample_id, cohort) of the samples that have all inputs and a cohort."""
+    return (align_inputs(ctx.known, PR.current_profiles(ctx.t.expression_profiles), ctx.t.sample_covariates)
+            .where("usable").select("sample_id")
+            .join(ctx.cohorts.where(F.col("cohort").isNotNull()), "sample_id"))
+
+
 def request_members(ctx: Context, requests: DataFrame) -> DataFrame:
     """(request_id, split_seed, sample_id, cohort, status) for the usable samples of each request's cohorts."""
-    usable = (align_inputs(ctx.known, PR.current_profiles(ctx.t.expression_profiles), ctx.t.sample_covariates)
-              .where("usable").select("sample_id")
-              .join(ctx.cohorts.where(F.col("cohort").isNotNull()), "sample_id"))
+    usable = usable_samples(ctx)
     wanted = requests.select("request_id", "split_seed", F.explode("cohorts").alias("cohort"))
     members = wanted.join(usable, "cohort")
     targets = requests.select("request_id", F.explode("genes").alias("gene_id"))
@@ -177,7 +182,17 @@ def design_rows(members: DataFrame, profiles: DataFrame, covariates: DataFrame,
 
 def run_requests(ctx: Context, valid: DataFrame, feature_sets=FEATURE_SETS, alphas=ALPHAS,
                  max_iter: int = 60, out_name: str = "classifier") -> DataFrame:
-    """Fit and evaluate every request of `valid` (request_id, genes, cohorts, split_seed)."""
+    """Fit and evaluate every request of `valid` (request_id, genes, cohorts, split_seed): AUROC by partition."""
+    return fit_requests(ctx, valid, feature_sets, alphas, max_iter, out_name)[0]
+
+
+def fit_requests(ctx: Context, valid: DataFrame, feature_sets=FEATURE_SETS, alphas=ALPHAS, max_iter: int = 60,
+                 out_name: str = "classifier") -> tuple[DataFrame, DataFrame]:
+    """The result of run_requests, and the chosen models.
+
+    Models have request_id, feature_set, alpha, intercept and coef: those of the components, then those of the
+    request's own cohorts and of the mutation burden, as far as the feature set has them.
+    """
     spark = ctx.spark
     members = split_requests(request_members(ctx, valid)).persist()
 
@@ -191,7 +206,7 @@ def run_requests(ctx: Context, valid: DataFrame, feature_sets=FEATURE_SETS, alph
         p = sum(counts.get((req, x), (0, 0))[1] for x in ("train", "test"))
         budgets[req] = tiered_components(n, p)
 
-    profiles = ctx.complete.select("sample_id", "values").join(ctx.cohorts, "sample_id")
+    profiles = ctx.complete.select("sample_id", "values").join(usable_samples(ctx), "sample_id")
     moments = cohort_moments(profiles)
     req_cohorts = [(r["request_id"], r["cohorts"]) for r in valid.select("request_id", "cohorts").collect()]
     reducers = request_reducers(req_cohorts, moments, budgets)
@@ -200,11 +215,14 @@ def run_requests(ctx: Context, valid: DataFrame, feature_sets=FEATURE_SETS, alph
                        reducers, cov_names).persist()
 
     specs, meta = [], {}
+    cohorts_of = dict(req_cohorts)
     for req, (mean, sd, comps) in reducers.items():
         k, c = comps.shape[1], len(cov_names)
-        masks = {"full": np.ones(k + c, bool),
+        own = {BURDEN, *[ACRONYM_PREFIX + cohort for cohort in cohorts_of[req]]}
+        covariates = np.array([name in own for name in cov_names])
+        masks = {"full": np.concatenate([np.ones(k, bool), covariates]),
                  "expressions": np.concatenate([np.ones(k, bool), np.zeros(c, bool)]),
-                 "covariates": np.concatenate([np.zeros(k, bool), np.ones(c, bool)])}
+                 "covariates": np.concatenate([np.zeros(k, bool), covariates])}
         for fs in feature_sets:
             for ai, alpha in enumerate(alphas):
                 for holdout in [-1] + list(range(N_FOLDS)):
@@ -213,9 +231,30 @@ def run_requests(ctx: Context, valid: DataFrame, feature_sets=FEATURE_SETS, alph
                     meta[mid] = (req, fs, ai, holdout)
     fitted = fit_many(rows, specs, max_iter=max_iter)
     out_dir = scratch_path(spark, out_name)
-    result = evaluate(spark, rows, specs, meta, fitted, counts, out_dir, feature_sets)
+    found = evaluate(spark, rows, specs, meta, fitted, counts, out_dir, feature_sets)
     members.unpersist()
-    return result
+    return found
+
+
+def classifier_report(spark: SparkSession, data_dir: str, max_iter: int = 60) -> DataFrame:
+    """Per valid request and feature set: AUROC by partition, the chosen penalty, and signs of the coefficients.
+
+    Requests that name the same genes, cohorts and seed are fitted once. Without a
+    model, as where the training rows have one class, only the key is filled.
+    """
+    ctx = Context(spark, data_dir)
+    valid = parse_requests(ctx.t.classifier_requests, ctx.t.genes, ctx.cohorts).where("valid")
+    content = ["genes", "cohorts", "split_seed"]
+    distinct = valid.groupBy(*content).agg(F.min("request_id").alias("request_id"))
+    aurocs, models = fit_requests(ctx, distinct, max_iter=max_iter, out_name="classifier_report")
+    by_partition = aurocs.groupBy("request_id", "feature_set").agg(
+        *[F.max(F.when(F.col("partition") == p, F.col("auroc"))).alias(f"{p}_auroc") for p in ("train", "cv", "test")])
+    report = by_partition.join(sign_counts(models), ["request_id", "feature_set"])
+    keys = (valid.join(distinct.withColumnRenamed("request_id", "_fitted"), content)
+            .select("request_id", "_fitted", F.explode(F.array(*map(F.lit, FEATURE_SETS))).alias("feature_set")))
+    return (keys.join(report.withColumnRenamed("request_id", "_fitted"), ["_fitted", "feature_set"], "left")
+            .select("request_id", "feature_set", "train_auroc", "cv_auroc", "test_auroc", "alpha",
+                    "n_negative", "n_zero", "n_positive", "zero_share"))
 
 
 def mutation_classifier(spark: SparkSession, data_dir: str, max_iter: int = 60) -> DataFrame:
@@ -229,6 +268,15 @@ def mutation_classifier(spark: SparkSession, data_dir: str, max_iter: int = 60)
     return run_requests(ctx, valid, max_iter=max_iter, out_name="mutation_classifier")
 
 
+def sign_counts(models: DataFrame) -> DataFrame:
+    """Per model: its penalty, how many coefficients are negative, zero and positive, and the share of zeros."""
+    counted = {"n_negative": lambda c: c < 0, "n_zero": lambda c: c == 0, "n_positive": lambda c: c > 0}
+    return (models.select("request_id", "feature_set", "alpha",
+                          *[F.size(F.filter("coef", test)).cast("long").alias(name) for name, test in counted.items()],
+                          F.size("coef").alias("_all"))
+            .withColumn("zero_share", safe_ratio(F.col("n_zero"), F.col("_all"))).drop("_all"))
+
+
 _DECISION_SCHEMA = T.StructType([T.StructField("model_id", T.IntegerType()), T.StructField("part", T.StringType()),
                                  T.StructField("sample_id", T.StringType()),
                                  T.StructField("status", T.IntegerType()),
@@ -273,7 +321,8 @@ def decisions(rows: DataFrame, specs: list[ModelSpec], fitted: dict) -> DataFram
 
 
 def evaluate(spark: SparkSession, rows: DataFrame, specs, meta, fitted, counts, out_dir: str,
-             feature_sets=FEATURE_SETS) -> DataFrame:
+             feature_sets=FEATURE_SETS) -> tuple[DataFrame, DataFrame]:
+    """AUROC of the best candidates by partition, and these candidates' refits."""
     dec = decisions(rows, specs, fitted).persist()
     aucs = {(r["model_id"], r["part"]): (r["auroc"], r["n"]) for r in
             MT.auroc(dec, ["model_id", "part"], "decision_function", "status").collect()}
@@ -315,9 +364,10 @@ def evaluate(spark: SparkSession, rows: DataFrame, specs, meta, fitted, counts,
         picked.write.mode("error").parquet(out_dir + "/predictions")
         MT.roc_curve(picked, ["model_id", "part"], "decision_function", "status").write.mode("error").parquet(
             out_dir + "/roc_points")
-        coef_rows = [(mid, int(meta[mid][0]), meta[mid][1], float(fitted[mid][0]), [float(v) for v in fitted[mid][1]])
-                     for mid in chosen if fitted.get(mid) is not None]
-        spark.createDataFrame(coef_rows, "model_id int, request_id bigint, feature_set string, intercept double, "
-                                         "coef array<double>").write.mode("error").parquet(out_dir + "/coefficients")
+    coef_rows = [(mid, int(meta[mid][0]), meta[mid][1], specs[mid].alpha, float(fitted[mid][0]),
+                  [float(v) for v in fitted[mid][1][specs[mid].mask]]) for mid in chosen if fitted.get(mid) is not None]
+    models = spark.createDataFrame(coef_rows, "model_id int, request_id bigint, feature_set string, alpha double, "
+                                              "intercept double, coef array<double>")
+    models.write.mode("error").parquet(out_dir + "/coefficients")
     dec.unpersist()
-    return result
+    return result, models
