@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import stored
+from cohortlab.llm.tables import free_name, stored
 from cohortlab.llm.text_arrays import CHUNK_BYTES, RangeHasher, chunks, covered, map_texts, string_buffers
 from cohortlab.operators.joins import broadcast_checked
 from cohortlab.session import table_path
@@ -36,6 +36,11 @@ FIELDS = ("sample", "string", "doc", "low", "count")
 Entries = dict[str, np.ndarray]
 
 
+def field_types(length: int) -> dict[str, type]:
+    """How entries are packed. A run has fewer than `length` strings, so its count takes no more bytes than that needs."""
+    return dict(zip(FIELDS, (np.uint64, np.uint64, np.int64, np.uint32, np.min_scalar_type(length))))
+
+
 def lowest_places(hashes: np.ndarray, reach: int) -> np.ndarray:
     """Where the smallest of the next `reach` hashes stands, from each place on; the first one of equals.
 
@@ -105,7 +110,7 @@ def _later(entries: Entries) -> tuple[Entries, np.ndarray]:
     return entries, (entries["doc"] != entries["doc"][first]) | (entries["low"] != entries["low"][first])
 
 
-def _dealt(docs: DataFrame, buckets: int, find: Callable[..., Entries], given: list[str]) -> DataFrame:
+def _dealt(docs: DataFrame, buckets: int, find: Callable[..., Entries], given: list[str], length: int) -> DataFrame:
     """Entries of all texts, packed and dealt to buckets by sample.
 
     What repeats an entry of the same task is settled there and only passed on, to any
@@ -118,7 +123,7 @@ def _dealt(docs: DataFrame, buckets: int, find: Callable[..., Entries], given: l
         order = np.lexsort((entries["doc"], later, bucket))
         used, starts = np.unique(bucket[order] * 2 + later[order], return_index=True)
         columns = [pa.array(used // 2), pa.array(used % 2 == 1)]
-        for field, kind in zip(FIELDS, (np.uint64, np.uint64, np.int64, np.uint32, np.uint8)):
+        for field, kind in field_types(length).items():
             values = np.split(entries[field][order].astype(kind), starts[1:])
             columns.append(pa.array([b"" if settled and field in ("sample", "string") else v.tobytes()
                                      for v, settled in zip(values, used % 2)], pa.binary()))
@@ -146,10 +151,10 @@ def _dealt(docs: DataFrame, buckets: int, find: Callable[..., Entries], given: l
     return docs.select(F.col("doc_id").cast("long"), "text", *given).mapInArrow(run, schema)
 
 
-def _judged(table: pa.Table) -> pa.Table:
+def _judged(table: pa.Table, length: int) -> pa.Table:
     """Runs of strings of one bucket: those that occurred before, and those to be looked at one by one."""
     settled = table.column("settled").to_numpy()
-    kinds = dict(zip(FIELDS, (np.uint64, np.uint64, np.int64, np.uint32, np.uint8)))
+    kinds = field_types(length)
 
     def read(rows: np.ndarray, fields: tuple[str, ...]) -> Entries:
         part = table.filter(pa.array(rows))
@@ -200,23 +205,25 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     a doc_id count as one document. Cut bytes may end inside a character.
     """
     usable = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    runs = free_name(docs, "runs")
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + 3 * size // length // BUCKET_ENTRIES
     judge = "doc_id long, low long, count long, repeated boolean"
-    sampled = stored(_dealt(usable, buckets, lambda d, o: sample_entries(d, o, length), [])
-                     .groupBy("bucket").applyInArrow(_judged, judge), "sampled-runs")
+    judged = lambda table: _judged(table, length)
+    sampled = stored(_dealt(usable, buckets, lambda d, o: sample_entries(d, o, length), [], length)
+                     .groupBy("bucket").applyInArrow(judged, judge), "sampled-runs")
     unsure = stored(_runs(sampled.where("not repeated"), "runs"), "unsure-runs")
     strings = unsure.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["count"]))).first()[0] or 0
     single = (_dealt(_with_runs(usable, unsure), 1 + strings // BUCKET_ENTRIES,
-                     lambda d, o, r: string_entries(d, o, length, r), ["runs"])
-              .groupBy("bucket").applyInArrow(_judged, judge))
-    repeated = stored(_runs(sampled.where("repeated").unionByName(single.where("repeated")), "runs"), "repeated-runs")
+                     lambda d, o, r: string_entries(d, o, length, r), ["runs"], length)
+              .groupBy("bucket").applyInArrow(judged, judge))
+    repeated = stored(_runs(sampled.where("repeated").unionByName(single.where("repeated")), runs), "repeated-runs")
     columns = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    source = docs.select(*columns)
+    source = docs.select(*[F.col(f"`{c}`") for c in columns])
     cut = map_texts(_with_runs(source, repeated), lambda d, o, r: _cut(d, o, r, length),
-                    "kept binary, n_removed long, n_spans long", columns, given=["runs"])
+                    "kept binary, n_removed long, n_spans long", columns, given=[runs])
     whole = (source.join(broadcast_checked(repeated.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti")
-             .select(*columns, F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("kept"),
+             .select(*[F.col(f"`{c}`") for c in columns], F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("kept"),
                      F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans")))
     return cut.unionByName(whole).withColumn("n_bytes", (F.octet_length("kept") + F.col("n_removed")).cast("long"))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import stored
+from cohortlab.llm.tables import free_name, stored
 from cohortlab.llm.text_arrays import NOT_SPACE, RangeHasher, find_words, map_texts
 from cohortlab.session import table_path
 
@@ -105,6 +105,7 @@ def remove_repeated_sentences(docs: DataFrame, length: int = 2, min_words: int =
     without such a run, null texts and rows without a doc_id stay as they are. Rows
     that repeat a doc_id count as one document.
     """
+    gone, was_null, kept = (free_name(docs, name) for name in ("_removed", "_was_null", "_kept"))
     hashed = stored(map_texts(docs.where("doc_id is not null"), lambda d, o: _run_hashes(d, o, length, min_words),
                              "n_sentences long, runs array<long>", ["doc_id"]), "sentence-runs")
     places = hashed.select("doc_id", F.posexplode("runs").alias("place", "run"))
@@ -112,13 +113,14 @@ def remove_repeated_sentences(docs: DataFrame, length: int = 2, min_words: int =
     repeated = (places.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last"))
                 .where("first <> last").select("run", "first"))
     removed = (places.join(repeated, "run").where(here != F.col("first"))
-               .groupBy("doc_id").agg(F.collect_set("place").alias("_removed")))
+               .groupBy("doc_id").agg(F.collect_set("place").alias(gone)))
     columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
-    marked = docs.select(*columns).join(removed, "doc_id", "left").withColumn("_was_null", F.col("text").isNull())
-    cut = map_texts(marked, lambda d, o, r: _without(d, o, r, length, min_words), "_kept string, n_removed long",
-                    [c for c in columns if c != "text"] + ["_was_null"], given=["_removed"])
+    marked = (docs.select(*[F.col(f"`{c}`") for c in columns]).join(removed, "doc_id", "left")
+              .withColumn(was_null, F.col("text").isNull()))
+    cut = map_texts(marked, lambda d, o, r: _without(d, o, r, length, min_words), f"{kept} string, n_removed long",
+                    [c for c in columns if c != "text"] + [was_null], given=[gone])
     counts = hashed.groupBy("doc_id").agg(F.max("n_sentences").alias("n_sentences"))
-    text = F.when(~F.col("_was_null"), F.col("_kept"))
+    text = F.when(~F.col(was_null), F.col(kept))
     return (cut.join(counts, "doc_id", "left")
             .select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in columns],
                     F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"), "n_removed"))

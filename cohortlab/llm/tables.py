@@ -19,6 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as it takes to differ from all columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The rows as one struct column `_row`, beside the columns that a step works on.
 

@@ -1,23 +1,26 @@
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.llm import decontamination, repeated_passages, repeated_sentences
 from tests.llm.rows import documents, texts
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("length", [100, 400])
+def test_repeated_bytes_equal_brute_force(spark, length):
     seen, expected = set(), {}
     for doc_id, text in enumerate(texts()):
         data = (text or "").encode()
         gone = bytearray(len(data))
-        for at in range(len(data) - 99):
-            if data[at:at + 100] in seen:
-                gone[at:at + 100] = b"\1" * 100
-            seen.add(data[at:at + 100])
+        for at in range(len(data) - length + 1):
+            if data[at:at + length] in seen:
+                gone[at:at + length] = b"\1" * length
+            seen.add(data[at:at + length])
         expected[doc_id] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))),
                             bytes(c for c, g in zip(data, gone) if not g))
-    found = repeated_passages.remove_repeated_passages(documents(spark)).collect()
+    found = repeated_passages.remove_repeated_passages(documents(spark), length).collect()
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found} == expected
     assert repeated_passages.remove_repeated_passages(documents(spark, [])).count() == 0
 
@@ -43,6 +46,16 @@ def test_only_later_sentence_runs_are_removed(spark):
     assert repeated_sentences.remove_repeated_sentences(documents(spark, [])).count() == 0
 
 
+def test_columns_may_have_the_names_of_inner_ones(spark):
+    row = "The same words stand here in both of these texts. " * 4
+    docs = documents(spark, [row, row]).select("*", *[F.lit("own").alias(c) for c in (
+        "_removed", "_was_null", "_kept", "runs", "_runs", "low")])
+    for remove in (repeated_sentences.remove_repeated_sentences, repeated_passages.remove_repeated_passages):
+        found = {r["doc_id"]: r for r in remove(docs).collect()}
+        assert found[1]["n_removed"] > found[0]["n_removed"]
+        assert all(r[c] == "own" for r in found.values() for c in ("_removed", "_was_null", "_kept", "runs", "_runs", "low"))
+
+
 def test_short_last_sentences_of_a_repeated_passage_are_removed(spark):
     sentence = lambda name, n: " ".join(f"{name}{k}" for k in range(n)) + "."
     passage = " ".join([sentence("long", 30), sentence("middle", 12), sentence("short", 3)])
