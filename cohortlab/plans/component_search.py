@@ -12,10 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import metrics as MT
 from cohortlab.operators.batch_logistic import ModelSpec, fit_many
 from cohortlab.operators.fold_reducers import ALL_FOLDS, TEST_FOLD, fold_reducers, reduced_rows
-from cohortlab.plans.classifier import decisions
+from cohortlab.plans.classifier import model_aurocs
 from cohortlab.plans.context import Context
 from cohortlab.plans.model_jobs import SEARCH_ALPHAS, SEARCH_L1_RATIOS, fold_frame, split_frame
 
@@ -50,11 +49,9 @@ def fitted_scores(rows: DataFrame, reducers: dict, candidates: list[Candidate],
             wanted[(count, alpha, l1_ratio), fold] = specs[key].model_id
     fitted = fit_many(rows, list(specs.values()), max_iter=MOST_PASSES, tol=TOLERANCE)
     found = defaultdict(dict)
-    scores = MT.auroc(decisions(rows.withColumn("partition", F.when(F.col("fold") == TEST_FOLD, "test")
-                                                .otherwise("train")), list(specs.values()), fitted),
-                      ["model_id", "part"], "decision_function", "status")
-    for r in scores.collect():
-        found[r["model_id"]][r["part"]] = (r["auroc"], r["n"])
+    labelled = rows.withColumn("partition", F.when(F.col("fold") == TEST_FOLD, "test").otherwise("train"))
+    for (model, part), score in model_aurocs(labelled, list(specs.values()), fitted).items():
+        found[model][part] = score
     return {key: found[model] for key, model in wanted.items()}
 
 

@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.operators import fold_reducers as FR
 from cohortlab.operators.batch_logistic import ModelSpec, fit_many
 from cohortlab.plans import component_search as CS
+from cohortlab.plans.classifier import model_aurocs
 
 SCHEMA = "sample_id string, status int, fold int, values array<double>"
 
@@ -94,3 +96,22 @@ def test_one_class_gives_no_scores(spark):
     found = CS.search_components(frame(spark, status * 0, fold, values), [(2, 0.1, 0.0)]).collect()
     assert len(found) == 1 and found[0]["mean_score"] is None and not found[0]["is_best"]
     assert CS.search_components(frame(spark, status, fold, values).where("false"), [(2, 0.1, 0.0)]).count() == 1
+
+
+def test_groups_of_one_task_are_fitted_and_scored_in_as_many_jobs_whatever_the_passes(spark):
+    rows = FR.reduced_rows(frame(spark, *made_up_samples()), FR.fold_reducers(frame(spark, *made_up_samples()))).persist()
+    specs = [ModelSpec(i, str(g), g, 0.1, l1, np.arange(4) < 3) for i, (g, l1) in enumerate([(0, 0.0), (0, 0.5), (-1, 0.0)])]
+    jobs, fits = {}, {}
+    for passes in (3, 60):
+        spark.sparkContext.setJobGroup(f"fit-{passes}", "made-up samples")
+        fits[passes] = fit_many(rows, specs, max_iter=passes, tol=0.0)
+        jobs[passes] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{passes}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[60] <= jobs[3]
+    divided = fit_many(rows, specs, max_iter=60, tol=0.0, rows_per_task=10)
+    labelled = rows.withColumn("partition", F.when(F.col("fold") < 0, "test").otherwise("train"))
+    expected = model_aurocs(labelled, specs, divided)
+    assert not divided.aurocs and set(expected) == {(0, "fold0"), (1, "fold0"), (2, "train"), (2, "test")}
+    assert {k: (pytest.approx(a), n) for k, (a, n) in expected.items()} == model_aurocs(labelled, specs, fits[60])
+    for spec in specs:
+        np.testing.assert_allclose(fits[60][spec.model_id][1], divided[spec.model_id][1], atol=1e-9)
