@@ -162,3 +162,13 @@ def test_grouped_pca_matches_numpy(spark):
             ratio, n = got[(g, c + 1)]
             assert n == len(x)
             assert ratio == pytest.approx(eig[c] / eig.sum(), abs=1e-9)
+
+
+def test_scores_on_many_components_need_no_plan_as_large_as_these(spark, capsys):
+    rng = np.random.default_rng(2)
+    x, components, mean = rng.normal(size=(20, 400)), rng.normal(size=(400, 300)), rng.normal(size=400)
+    rows = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "id int, values array<double>")
+    scores = D.project(rows, D.PCAResult(np.ones(300), 300.0, components, mean, 20), 300).select("id", "scores")
+    assert np.allclose([r["scores"] for r in scores.orderBy("id").collect()], (x - mean) @ components)
+    scores.explain(True)
+    assert len(capsys.readouterr().out) < 10_000
