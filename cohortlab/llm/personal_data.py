@@ -24,14 +24,14 @@ from cohortlab.llm.tables import packed, stored
 from cohortlab.session import table_path
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose candidates the trees learn from, at most.
-SAMPLE_DOCS = 10_000
 #: Share of the selected held-out candidates that the rules must confirm, of those that they can judge.
 MIN_PRECISION = 0.98
 #: What a number counts as an example against personal data if the rules can't judge its notation. Such
 #: numbers show which formats are common, but may be personal data themselves.
 UNJUDGED_WEIGHT = 0.25
 CONTEXT = 24
+#: More than a feature has values, so that the trees may split between any two of them.
+MAX_BINS = 256
 
 # A match begins where its run of characters begins or the last match ended. Possessive
 # repetition gives the same matches as plain repetition here, without backtracking.
@@ -175,38 +175,42 @@ def margin(trees: Trees, values: Column) -> Column:
     return total
 
 
-def learn_trees(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, rounds: int = 12, depth: int = 3) -> Trees | None:
-    """Boost trees on the candidates of at most `sample_docs` documents, chosen by a hash of their id.
+def learn_trees(docs: DataFrame, rounds: int = 12, depth: int = 3) -> Trees | None:
+    """Boost trees on the candidates of all documents.
 
+    Candidates with equal features count as one example with their number as its weight,
+    so what the trees are given grows with the variety of formats, not with the documents.
     A candidate counts as personal data when a base span covers it. Others in a notation
     that the rules know are refused. Of the rest, numbers count less, addresses (which the
     rules never refuse) not at all, and none calibrates the threshold.
     Returns None when there are not both kinds of candidates to learn from and to calibrate on.
     """
-    chosen = (docs.where("doc_id is not null and text is not null").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
-    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    spans = sample.select("doc_id", base_spans(F.col("text")).alias("base"), F.explode(candidates(F.col("text"))).alias("c"))
+    texts = docs.where("doc_id is not null and text is not null")
+    spans = texts.select("doc_id", base_spans(F.col("text")).alias("base"), F.explode(candidates(F.col("text"))).alias("c"))
     covered = F.exists("base", lambda s: (s["low"] <= F.col("c")["low"] + 1) & (s["high"] >= F.col("c")["high"]))
     judged = covered | F.col("c.value").rlike("|".join(PATTERNS.values()))
     usable = spans.where(judged | (F.col("c.kind") == "number"))
     rows = usable.select("doc_id", covered.cast("double").alias("label"), judged.alias("judged"),
                         F.array(*features(F.col("c"))).alias("values"))
-    rows = stored(rows.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 0), "candidates")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    rows = stored(rows.groupBy(held_out.alias("held_out"), "label", "judged", "values").agg(F.count("*").alias("n")),
+                  "candidates")
     kinds = {(r["held_out"], r["label"]) for r in rows.select("held_out", "label").distinct().collect()}
     if len(kinds) < 4:
         return None
     n_features = len(features(F.col("c")))
     columns = [F.col("values")[i].alias(f"f{i}") for i in range(n_features)]
     table = VectorAssembler(inputCols=[f"f{i}" for i in range(n_features)], outputCol="features").transform(
-        rows.where("not held_out").select("label", F.when(F.col("judged"), 1.0).otherwise(UNJUDGED_WEIGHT).alias("weight"),
-                                          *columns))
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=11, maxBins=32, weightCol="weight").fit(table.coalesce(4))
+        rows.where("not held_out").select(
+            "label", (F.col("n") * F.when(F.col("judged"), 1.0).otherwise(UNJUDGED_WEIGHT)).alias("weight"), *columns))
+    trainer = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=11, maxBins=MAX_BINS, weightCol="weight")
+    model = trainer.fit(table.coalesce(4))
     nodes = [_read_node(tree._java_obj.rootNode()) for tree in model.trees]
     trees = Trees(nodes, [float(w) for w in model.treeWeights], float("inf"))
     # The lowest threshold from which on enough of the selected held-out candidates are confirmed.
-    scored = (rows.where("held_out and judged").select("label", F.round(margin(trees, F.col("values")), 6).alias("m"))
-              .groupBy("m").agg(F.count("*").alias("n"), F.sum("label").alias("hits")).orderBy(F.desc("m")).collect())
+    scored = (rows.where("held_out and judged").select("label", "n", F.round(margin(trees, F.col("values")), 6).alias("m"))
+              .groupBy("m").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("hits"))
+              .orderBy(F.desc("m")).collect())
     threshold, total, hits = float("inf"), 0, 0.0
     for row in scored:
         total, hits = total + row["n"], hits + row["hits"]

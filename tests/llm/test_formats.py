@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm import chat_format, mixing, personal_data
@@ -100,6 +101,14 @@ def test_personal_data_is_found_in_other_notations(spark):
     assert all(found[k] == rows[k] for k in range(2, len(rows), 4))  # numbers of another format stay
 
 
+def test_personal_data_is_learned_from_every_document(spark):
+    # Made up: only the last thousand of 11,000 documents, by the hash of their ids, hold numbers.
+    order = F.row_number().over(Window.orderBy(F.xxhash64("id")))
+    number = F.format_string("so %s1 555 %07d it is", F.when(F.col("id") % 2 == 0, "+").otherwise(""), F.col("id"))
+    docs = spark.range(11_000).withColumn("text", F.when(order > 10_000, number).otherwise("nothing here"))
+    assert personal_data.learn_trees(docs.withColumnRenamed("id", "doc_id")) is not None
+
+
 def test_mix_reaches_targets(spark):
     rows = [" ".join(["w"] * (1 + (k * 37) % 90)) for k in range(400)] + [None, ""]
     docs = documents(spark, rows)
