@@ -57,3 +57,18 @@ def test_call_stream_restart_adds_nothing_twice(spark, tmp_path):
     assert spark.read.parquet(table).select("call_id").distinct().count() == first
     reasons = {r["reason"] for r in spark.read.parquet(quarantine).select("reason").distinct().collect()}
     assert reasons <= {"unknown_sample", "unknown_gene"} and reasons
+
+
+def test_micro_batches_are_joined_without_a_broadcast(spark, tmp_path, capsys):
+    from cohortlab.streaming.calls import marked_calls, new_calls
+    calls = spark.createDataFrame([(1, "a", 7), (1, "a", 7), (2, "b", 7), (3, "a", 8)],
+                                  "call_id long, sample_id string, gene_id long")
+    known = spark.createDataFrame([("a",)], "sample_id string")
+    genes = spark.createDataFrame([(7,)], "gene_id long")
+    calls.where("call_id = 1").write.parquet(str(tmp_path / "calls"))
+    marked = marked_calls(calls, known, genes)
+    new = new_calls(marked, str(tmp_path / "calls"))
+    assert {r["call_id"]: r["reason"] for r in marked.collect()} == {1: None, 2: "unknown_sample", 3: "unknown_gene"}
+    assert sorted(r["call_id"] for r in new.collect()) == [2, 3]
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
