@@ -172,3 +172,15 @@ def test_scores_on_many_components_need_no_plan_as_large_as_these(spark, capsys)
     assert np.allclose([r["scores"] for r in scores.orderBy("id").collect()], (x - mean) @ components)
     scores.explain(True)
     assert len(capsys.readouterr().out) < 10_000
+
+
+def test_moments_of_few_rows_are_no_larger_than_the_rows(spark):
+    x = np.random.default_rng(5).normal(size=(40, 30))
+    df = spark.createDataFrame([(i % 2, v.tolist()) for i, v in enumerate(x)], "g int, values array<double>").repartition(8)
+    passed_on = D._moment_partials(df, "g", "values").toPandas()
+    assert sum(map(len, passed_on["ss"])) <= x.size
+    for fanin in (3, 32):
+        for g, part in D.group_moment_sums(df, "g", fanin=fanin).toPandas().groupby("g"):
+            n, total, squares = D.moments_from_blocks(part)
+            own = x[g::2]
+            assert n == 20 and np.allclose(total, own.sum(axis=0)) and np.allclose(squares, own.T @ own)
