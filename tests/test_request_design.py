@@ -31,3 +31,13 @@ def test_requests_get_scores_from_components_of_their_own_cohorts(spark, monkeyp
         assert np.abs(x[:, :k]) == pytest.approx(np.abs(u[:, :k] * s[:k]), abs=1e-6)
         assert x[:, k] == pytest.approx((age[own] - age[own].mean()) / age[own].std())
         assert [found[str(req), f"s{i:02d}"]["status"] for i in own] == list(own % 2)
+
+
+def test_cohorts_always_used_together_are_summed_as_one(spark):
+    assert C.summed_together([("A", "B"), ("A", "B", "C")]) == {"A": "A", "B": "A", "C": "C"}
+    x = np.random.default_rng(1).normal(size=(60, 4))
+    profiles = spark.createDataFrame([("ABCD"[i % 4], v.tolist()) for i, v in enumerate(x)],
+                                     "cohort string, values array<double>")
+    found = {r["key"]: r for r in C.cohort_set_reducers(profiles, {0: (("A", "B"), 2), 1: (("A", "B", "C"), 2)}).collect()}
+    at = np.arange(60) % 4
+    assert np.allclose(found[0]["mean"], x[at < 2].mean(axis=0)) and np.allclose(found[1]["sd"], x[at < 3].std(axis=0))
