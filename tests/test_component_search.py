@@ -115,3 +115,10 @@ def test_groups_of_one_task_are_fitted_and_scored_in_as_many_jobs_whatever_the_p
     assert {k: (pytest.approx(a), n) for k, (a, n) in expected.items()} == model_aurocs(labelled, specs, fits[60])
     for spec in specs:
         np.testing.assert_allclose(fits[60][spec.model_id][1], divided[spec.model_id][1], atol=1e-9)
+
+
+def test_large_groups_of_few_features_are_fitted_in_one_task(spark):
+    rows = spark.range(25_000).selectExpr("'a' AS group", "CAST(id % 3 AS int) AS fold", "CAST(id % 2 AS int) AS status",
+                                          "array(CAST(id % 7 + id % 2 AS double)) AS x")
+    fits = fit_many(rows, [ModelSpec(0, "a", -1, 0.1, 0.0, np.array([True]))], max_iter=50)
+    assert fits.aurocs[0, "train"][1] == 25_000 and 0.5 < fits.aurocs[0, "train"][0] < 1
